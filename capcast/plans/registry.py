@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from capcast.plans import baselines
+from capcast.plans import baselines, series_views
 
 QUERIES = {
     "moving_average_backtest": baselines.moving_average_backtest,
@@ -11,4 +11,14 @@ QUERIES = {
     "region_daily_demand": baselines.region_daily_demand,
     "region_moving_average_backtest": baselines.region_moving_average_backtest,
     "accuracy_monitor": baselines.accuracy_monitor,
+    "holdout_split": series_views.holdout_split,
+    "series_tail": series_views.series_tail,
+    "moving_average_features": series_views.moving_average_features,
+    "lag_features": series_views.lag_features,
+    "weekly_growth": series_views.weekly_growth,
+    "seasonality_factor": series_views.seasonality_factor,
+    "series_normalization": series_views.series_normalization,
+    "calendar_alignment": series_views.calendar_alignment,
+    "demand_anomaly_flags": series_views.demand_anomaly_flags,
+    "series_profile": series_views.series_profile,
 }
