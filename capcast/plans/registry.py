@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from capcast.plans import baselines, series_views
+from capcast.plans import baselines, capacity, reports, series_views
 
 QUERIES = {
     "moving_average_backtest": baselines.moving_average_backtest,
@@ -21,4 +21,17 @@ QUERIES = {
     "calendar_alignment": series_views.calendar_alignment,
     "demand_anomaly_flags": series_views.demand_anomaly_flags,
     "series_profile": series_views.series_profile,
+    "demand_breakdown_cube": reports.demand_breakdown_cube,
+    "weekly_demand_trend": reports.weekly_demand_trend,
+    "monthly_demand_trend": reports.monthly_demand_trend,
+    "demand_yoy_growth": reports.demand_yoy_growth,
+    "storage_monthly_rollup": reports.storage_monthly_rollup,
+    "gold_build": reports.gold_build,
+    "monthly_feature_means": reports.monthly_feature_means,
+    "indicator_latest_vintage": reports.indicator_latest_vintage,
+    "feed_quality_report": reports.feed_quality_report,
+    "demand_restatement_audit": reports.demand_restatement_audit,
+    "region_name_variants": reports.region_name_variants,
+    "capacity_asof_daily": capacity.capacity_asof_daily,
+    "capacity_utilization_daily": capacity.capacity_utilization_daily,
 }
