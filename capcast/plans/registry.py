@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from capcast.plans import baselines, capacity, reports, series_views
+from capcast.plans import api, baselines, capacity, reports, series_views, usage
 
 QUERIES = {
     "moving_average_backtest": baselines.moving_average_backtest,
@@ -34,4 +34,19 @@ QUERIES = {
     "region_name_variants": reports.region_name_variants,
     "capacity_asof_daily": capacity.capacity_asof_daily,
     "capacity_utilization_daily": capacity.capacity_utilization_daily,
+    "meter_latest_readings": usage.meter_latest_readings,
+    "meter_daily_usage": usage.meter_daily_usage,
+    "late_arrival_report": usage.late_arrival_report,
+    "tenant_top_consumers": usage.tenant_top_consumers,
+    "segment_usage_monthly": usage.segment_usage_monthly,
+    "meter_approx_distinct_resources": usage.meter_approx_distinct_resources,
+    "meter_usage_quantiles": usage.meter_usage_quantiles,
+    "resource_activity_sessions": usage.resource_activity_sessions,
+    "tag_usage_breakdown": usage.tag_usage_breakdown,
+    "spot_usage_share": usage.spot_usage_share,
+    "cluster_peak_hour_usage": usage.cluster_peak_hour_usage,
+    "api_payload_ingest": api.api_payload_ingest,
+    "api_records_hourly": api.api_records_hourly,
+    "api_error_report": api.api_error_report,
+    "consumption_multi_source": api.consumption_multi_source,
 }

@@ -39,13 +39,15 @@ def _norm(v):
             return _norm(v.item())
         except (ValueError, AttributeError):
             pass
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and not isinstance(v, str)):
         return tuple(_norm(x) for x in list(v))
     return v
 
 
 def _key(row):
-    return tuple((x is None, "" if isinstance(x, float) else str(x)) for x in row)
+    return tuple((x is None, f"{x:.6g}" if isinstance(x, float) else str(x)) for x in row)
 
 
 def rows_of_spark(df):
