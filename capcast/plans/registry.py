@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from capcast.plans import api, baselines, capacity, reports, series_views, usage
+from capcast.plans import api, baselines, capacity, forecasts, reports, series_views, usage
 
 QUERIES = {
     "moving_average_backtest": baselines.moving_average_backtest,
@@ -49,4 +49,20 @@ QUERIES = {
     "api_records_hourly": api.api_records_hourly,
     "api_error_report": api.api_error_report,
     "consumption_multi_source": api.consumption_multi_source,
+    "daily_compute_model_comparison": forecasts.daily_compute_model_comparison,
+    "daily_storage_model_comparison": forecasts.daily_storage_model_comparison,
+    "monthly_storage_model_comparison": forecasts.monthly_storage_model_comparison,
+    "compute_forecast_30d": forecasts.compute_forecast_30d,
+    "storage_forecast_12m": forecasts.storage_forecast_12m,
+    "tree_model_scorecard": forecasts.tree_model_scorecard,
+    "auto_arima_backtest": forecasts.auto_arima_backtest,
+    "seasonal_arima_backtest": forecasts.seasonal_arima_backtest,
+    "holt_winters_backtest": forecasts.holt_winters_backtest,
+    "holt_trend_monthly_backtest": forecasts.holt_trend_monthly_backtest,
+    "random_forest_backtest": forecasts.random_forest_backtest,
+    "boosted_trees_backtest": forecasts.boosted_trees_backtest,
+    "additive_monthly_backtest": forecasts.additive_monthly_backtest,
+    "region_model_comparison": forecasts.region_model_comparison,
+    "capacity_requirement": forecasts.capacity_requirement,
+    "published_forecast_union": forecasts.published_forecast_union,
 }
