@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from capcast.plans import api, baselines, capacity, forecasts, reports, series_views, usage
+from capcast.streaming import hourly_usage, landing_ingest, meter_dedup
+from capcast.plans import api, baselines, capacity, forecasts, landing, layers, reports, series_views, usage
 
 QUERIES = {
     "moving_average_backtest": baselines.moving_average_backtest,
@@ -65,4 +66,13 @@ QUERIES = {
     "region_model_comparison": forecasts.region_model_comparison,
     "capacity_requirement": forecasts.capacity_requirement,
     "published_forecast_union": forecasts.published_forecast_union,
+    "landing_inventory": landing.landing_inventory,
+    "bronze_landing": landing.bronze_landing,
+    "landing_bad_rows": landing.landing_bad_rows,
+    "landing_header_normalization": landing.landing_header_normalization,
+    "silver_cleaning": layers.silver_cleaning,
+    "demand_merge_upsert": layers.demand_merge_upsert,
+    "incremental_landing_ingest": landing_ingest.incremental_landing_ingest,
+    "meter_stream_dedup": meter_dedup.meter_stream_dedup,
+    "late_tolerant_hourly_usage": hourly_usage.late_tolerant_hourly_usage,
 }

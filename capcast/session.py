@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
+import tempfile
+
 from pyspark.sql import SparkSession
 
 
@@ -40,6 +43,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "no checkpoint folder: set spark.checkpoint.dir to a shared location")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("no checkpoint folder: set spark.checkpoint.dir to a shared location")
+        # A local session has no shared storage to name; its own scratch folder serves.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="capcast-checkpoints-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
+
+
+def job_folder(spark: SparkSession, job: str, source: str) -> str:
+    """A stable folder for one job over one source, below the checkpoint root.
+
+    Rerunning the job over the same source resumes from its recorded progress.
+    """
+    digest = hashlib.sha1(source.encode()).hexdigest()[:12]
+    return f"{checkpoint_root(spark)}/capcast/{job}/{digest}"
