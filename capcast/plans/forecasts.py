@@ -27,20 +27,28 @@ FEATURES = list(gold_ops.GOLD_FEATURES)
 DAILY_HORIZON = 30
 
 
-def daily_frame(spark: SparkSession, tables_dir: str, service: str | None = None) -> DataFrame:
+def gold_daily(gold: DataFrame, service: str | None = None) -> DataFrame:
     """Gold rows with target `y` and null-filled features, optionally one service."""
-    frame = gold_ops.model_frame(gold_frame(spark, tables_dir))
+    frame = gold_ops.model_frame(gold)
     return frame.where(is_service("service", service)) if service else frame
 
 
-def monthly_frame(spark: SparkSession, tables_dir: str, service: str = "storage") -> DataFrame:
+def gold_monthly(gold: DataFrame, service: str = "storage") -> DataFrame:
     """Monthly means of the target and features per cluster of one service."""
-    frame = daily_frame(spark, tables_dir, service)
+    frame = gold_daily(gold, service)
     return (frame.groupBy("cluster_id", F.trunc("usage_date", "month").alias("month"))
             .agg(F.avg("y").alias("y"), *[F.avg(c).alias(c) for c in FEATURES],
                  F.first("region").alias("region"), F.first("service").alias("service")))
 
 
+def daily_frame(spark: SparkSession, tables_dir: str, service: str | None = None) -> DataFrame:
+    return gold_daily(gold_frame(spark, tables_dir), service)
+
+
+def monthly_frame(spark: SparkSession, tables_dir: str, service: str = "storage") -> DataFrame:
+    return gold_monthly(gold_frame(spark, tables_dir), service)
+
+
 def _mape_table(pred: DataFrame, keys: list[str]) -> DataFrame:
     return pred.groupBy(*keys, "model").agg(mape_expr().alias("mape"),
                                             F.count(F.lit(1)).cast("int").alias("test_rows"))
@@ -55,27 +63,31 @@ def _daily_models(rf: bool = True, boosted: bool = True) -> list[grouped.Model]:
     return models
 
 
-def daily_compute_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    frame = daily_frame(spark, tables_dir, "compute")
-    return grouped.backtest(frame, KEY, _daily_models(), DAILY_HORIZON, features=FEATURES)
+def compare_daily_compute(gold: DataFrame) -> DataFrame:
+    frame = gold_daily(gold, "compute")
+    return _mape_table(grouped.backtest(frame, KEY, _daily_models(), DAILY_HORIZON, features=FEATURES), KEY)
 
 
 def daily_compute_model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """MAPE of ARIMA, seasonal ARIMA, Holt-Winters, forest and boosted trees per compute cluster."""
-    return _mape_table(daily_compute_predictions(spark, tables_dir), KEY)
+    return compare_daily_compute(gold_frame(spark, tables_dir))
 
 
 def daily_storage_model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """MAPE of moving averages and the five fitted models per storage cluster."""
-    frame = daily_frame(spark, tables_dir, "storage")
+    return compare_daily_storage(gold_frame(spark, tables_dir))
+
+
+def compare_daily_storage(gold: DataFrame) -> DataFrame:
+    frame = gold_daily(gold, "storage")
     fitted = grouped.backtest(frame, KEY, _daily_models(), DAILY_HORIZON, features=FEATURES)
     baseline = moving_average_predictions(frame.select("cluster_id", "usage_date", "y"), KEY)
     both = baseline.select(*fitted.columns).unionByName(fitted)
     return _mape_table(both, KEY)
 
 
-def monthly_storage_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    frame = monthly_frame(spark, tables_dir, "storage")
+def monthly_storage_predictions(gold: DataFrame) -> DataFrame:
+    frame = gold_monthly(gold, "storage")
     models = [grouped.auto_arima(), grouped.holt_trend(),
               grouped.Model("Random_Forest", regressor=grouped._forest, params=dict(n_trees=300, depth=10, seed=42)),
               grouped.Model("XGBoost", regressor=grouped._boosted,
@@ -86,7 +98,11 @@ def monthly_storage_predictions(spark: SparkSession, tables_dir: str) -> DataFra
 
 def monthly_storage_model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Last-month backtest of five models on each storage cluster's monthly means."""
-    pred = monthly_storage_predictions(spark, tables_dir)
+    return compare_monthly_storage(gold_frame(spark, tables_dir))
+
+
+def compare_monthly_storage(gold: DataFrame) -> DataFrame:
+    pred = monthly_storage_predictions(gold)
     mape = F.try_divide(100 * F.abs(F.col("y") - F.col("yhat")), F.when(F.col("y") != 0, F.abs(F.col("y"))))
     return pred.select("cluster_id", "model", "month", F.col("y").alias("actual"),
                        F.col("yhat").alias("forecast"), mape.alias("mape"))
@@ -145,7 +161,11 @@ def additive_monthly_backtest(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def tree_model_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """MAPE, RMSE, R² and accuracy of forest and boosted trees side by side per compute cluster."""
-    frame = daily_frame(spark, tables_dir, "compute")
+    return scorecard(gold_frame(spark, tables_dir))
+
+
+def scorecard(gold: DataFrame) -> DataFrame:
+    frame = gold_daily(gold, "compute")
     pred = grouped.backtest(frame, KEY, [grouped.random_forest(300, 10, 42),
                                          grouped.boosted_trees(300, 6, 0.05, 0.9, 0.9, 42)],
                             DAILY_HORIZON, features=FEATURES)
@@ -160,14 +180,22 @@ def tree_model_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def region_model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """ARIMA, seasonal ARIMA and Holt-Winters MAPE per region and service series."""
+    return compare_regions(read_table(spark, tables_dir, "demand_daily"))
+
+
+def compare_regions(demand: DataFrame) -> DataFrame:
     keys = ["region", "service"]
-    series = region_series(read_table(spark, tables_dir, "demand_daily"))
+    series = region_series(demand)
     pred = grouped.backtest(series, keys, _daily_models(rf=False, boosted=False), DAILY_HORIZON)
     return _mape_table(pred, keys)
 
 
 def compute_forecast_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
-    frame = daily_frame(spark, tables_dir, "compute")
+    return forecast_compute(gold_frame(spark, tables_dir))
+
+
+def forecast_compute(gold: DataFrame) -> DataFrame:
+    frame = gold_daily(gold, "compute")
     out = grouped.replay_forecast(frame, KEY, grouped.random_forest(300, 10, 42), DAILY_HORIZON,
                                   FEATURES, carry=("region", "service"))
     return out.select("date", "cluster_id", "region", "service", F.col("yhat").alias("forecast_demand_actual"))
@@ -181,7 +209,11 @@ def compute_forecast_30d(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def storage_forecast_12m(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly storage per storage cluster for the 12 months after its history."""
-    frame = monthly_frame(spark, tables_dir, "storage")
+    return forecast_storage(gold_frame(spark, tables_dir))
+
+
+def forecast_storage(gold: DataFrame) -> DataFrame:
+    frame = gold_monthly(gold, "storage")
     out = grouped.monthly_calendar_forecast(frame, KEY, grouped.additive_trend_season(), 12,
                                             carry=("region", "service"))
     return out.select("forecast_month", "cluster_id", "region", "service",
@@ -191,10 +223,14 @@ def storage_forecast_12m(spark: SparkSession, tables_dir: str) -> DataFrame:
 def capacity_requirement(spark: SparkSession, tables_dir: str, headroom: float = 0.2) -> DataFrame:
     """Required capacity per cluster and month from the 30-day compute forecast,
     against the capacity installed on the month's first forecast date."""
-    fc = compute_forecast_frame(spark, tables_dir)
+    return capacity_plan(compute_forecast_frame(spark, tables_dir),
+                         read_table(spark, tables_dir, "cluster_capacity"), headroom)
+
+
+def capacity_plan(fc: DataFrame, capacity: DataFrame, headroom: float = 0.2) -> DataFrame:
     monthly = fc.groupBy("cluster_id", F.trunc("date", "month").alias("month")).agg(
         F.max("forecast_demand_actual").alias("peak_forecast"), F.min("date").alias("first_date"))
-    with_cap = capacity_in_force(monthly, read_table(spark, tables_dir, "cluster_capacity"), "first_date")
+    with_cap = capacity_in_force(monthly, capacity, "first_date")
     required = F.col("peak_forecast") * (1 + headroom)
     return with_cap.select(
         "cluster_id", "month", "peak_forecast", required.alias("required_capacity"),
@@ -204,10 +240,15 @@ def capacity_requirement(spark: SparkSession, tables_dir: str, headroom: float =
 
 def published_forecast_union(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both published forecasts in one long table for the dashboard."""
-    daily = compute_forecast_frame(spark, tables_dir).select(
+    gold = gold_frame(spark, tables_dir)
+    return forecast_union(forecast_compute(gold), forecast_storage(gold))
+
+
+def forecast_union(compute: DataFrame, storage: DataFrame) -> DataFrame:
+    daily = compute.select(
         "cluster_id", "region", "service", F.lit("day").alias("grain"), F.col("date").alias("period_start"),
         F.lit("demand_actual").alias("measure"), F.col("forecast_demand_actual").alias("forecast"))
-    monthly = storage_forecast_12m(spark, tables_dir).select(
+    monthly = storage.select(
         "cluster_id", "region", "service", F.lit("month").alias("grain"),
         F.col("forecast_month").alias("period_start"), F.lit("storage_tb").alias("measure"),
         F.col("forecast_storage_tb").alias("forecast"))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from capcast.streaming import hourly_usage, landing_ingest, meter_dedup
-from capcast.plans import api, baselines, capacity, forecasts, landing, layers, reports, series_views, usage
+from capcast.plans import api, baselines, capacity, forecasts, landing, layers, reports, runs, series_views, usage
 
 QUERIES = {
     "moving_average_backtest": baselines.moving_average_backtest,
@@ -75,4 +75,5 @@ QUERIES = {
     "incremental_landing_ingest": landing_ingest.incremental_landing_ingest,
     "meter_stream_dedup": meter_dedup.meter_stream_dedup,
     "late_tolerant_hourly_usage": hourly_usage.late_tolerant_hourly_usage,
+    "end_to_end_forecast_run": runs.end_to_end_forecast_run,
 }
