@@ -14,11 +14,14 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, StringType, StructField, StructType
 
 from capcast.models import additive, arima, smoothing, trees
 
+SLOT_LIMIT_PER_CORE = 16   # below this many series per core, place series one per task
+
 
 @dataclass(frozen=True)
 class Model:
@@ -90,6 +93,34 @@ def _key_fields(df: DataFrame, keys: Sequence[str]) -> list[StructField]:
     return [df.schema[k] for k in keys]
 
 
+def spread_series(frame: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Spread whole series over the cores before the grouped map; returns the
+    frame and the columns to group by.
+
+    Series rows are few bytes but costly to fit, so adaptive execution would
+    otherwise coalesce the grouped map's input into a handful of tasks. With
+    many series, hash partitioning over several partitions per core balances
+    the fits. With few series (checked by one count over the distinct keys),
+    hash collisions would queue several fits in one task, so each series gets
+    its own slot from a row number over the distinct keys (a table whose size
+    was just checked, hence broadcast) and the rows are range-partitioned on
+    the slot, one series per partition. Grouping by (slot, keys) is satisfied
+    by that partitioning, so no further exchange is planned.
+    """
+    spark = frame.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    hashed = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * cores)
+    ids = frame.select(*keys).distinct()
+    n_series = ids.count()
+    if n_series == 0 or n_series > SLOT_LIMIT_PER_CORE * cores:
+        return frame.repartition(hashed, *keys), list(keys)
+    slots = ids.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)],
+                       (F.row_number().over(Window.orderBy(*keys)) - 1).alias("_slot"))
+    match = [frame[k].eqNullSafe(slots[f"_k{i}"]) for i, k in enumerate(keys)]
+    placed = frame.join(F.broadcast(slots), match).drop(*[f"_k{i}" for i in range(len(keys))])
+    return placed.repartitionByRange(n_series, "_slot"), ["_slot", *keys]
+
+
 def backtest(frame: DataFrame, keys: Sequence[str], models: Sequence[Model], horizon: int,
              date_col: str = "usage_date", features: Sequence[str] = ()) -> DataFrame:
     """Hold out the last `horizon` rows of every series and forecast them.
@@ -132,7 +163,8 @@ def backtest(frame: DataFrame, keys: Sequence[str], models: Sequence[Model], hor
         res.loc[res["yhat"].isna(), "yhat"] = None
         return res[[*keys, "model", date_col, "y", "yhat"]]
 
-    return frame.select(*cols).groupBy(*keys).applyInPandas(run, schema)
+    spread, group = spread_series(frame.select(*cols), keys)
+    return spread.groupBy(*group).applyInPandas(run, schema)
 
 
 def replay_forecast(frame: DataFrame, keys: Sequence[str], model: Model, steps: int,
@@ -156,7 +188,8 @@ def replay_forecast(frame: DataFrame, keys: Sequence[str], model: Model, steps:
         out["yhat"] = yhat if yhat is not None else np.nan
         return out
 
-    return frame.select(*keys, *carry, date_col, "y", *feats).groupBy(*keys).applyInPandas(run, schema)
+    spread, group = spread_series(frame.select(*keys, *carry, date_col, "y", *feats), keys)
+    return spread.groupBy(*group).applyInPandas(run, schema)
 
 
 def monthly_calendar_forecast(frame: DataFrame, keys: Sequence[str], model: Model, months: int,
@@ -176,4 +209,5 @@ def monthly_calendar_forecast(frame: DataFrame, keys: Sequence[str], model: Mode
         out["yhat"] = yhat if yhat is not None else np.nan
         return out
 
-    return frame.select(*keys, *carry, date_col, "y").groupBy(*keys).applyInPandas(run, schema)
+    spread, group = spread_series(frame.select(*keys, *carry, date_col, "y"), keys)
+    return spread.groupBy(*group).applyInPandas(run, schema)

@@ -72,7 +72,7 @@ def grow_tree(Xb: np.ndarray, grad: np.ndarray, weight: np.ndarray, n_bins: int,
     n, F = Xb.shape
     live = np.flatnonzero(weight > 0)
     node = np.zeros(len(live), dtype=np.int64)
-    g, h, X = grad[live], weight[live], Xb[live]
+    g, h, X = grad[live].astype(np.float64), weight[live].astype(np.float64), Xb[live]
     offsets = np.arange(F) * n_bins
     for level in range(depth + 1):
         if len(live) == 0:
@@ -98,17 +98,17 @@ def grow_tree(Xb: np.ndarray, grad: np.ndarray, weight: np.ndarray, n_bins: int,
         idx = (local[:, None] * (F * n_bins) + offsets[None, :] + X).ravel()
         GL = np.bincount(idx, weights=np.repeat(g, F), minlength=m * F * n_bins).reshape(m, F, n_bins)
         HL = np.bincount(idx, weights=np.repeat(h, F), minlength=m * F * n_bins).reshape(m, F, n_bins)
-        GL = np.cumsum(GL, axis=2)[:, :, :-1]
-        HL = np.cumsum(HL, axis=2)[:, :, :-1]
-        GR = G[:, None, None] - GL
-        HR = H[:, None, None] - HL
+        GL = np.cumsum(GL, axis=2, dtype=np.float32)[:, :, :-1]
+        HL = np.cumsum(HL, axis=2, dtype=np.float32)[:, :, :-1]
+        GR = G.astype(np.float32)[:, None, None] - GL
+        HR = H.astype(np.float32)[:, None, None] - HL
         with np.errstate(divide="ignore", invalid="ignore"):
-            gain = GL * GL / (HL + lam) + GR * GR / (HR + lam) - (G * G / (H + lam))[:, None, None]
+            gain = GL * GL / (HL + lam) + GR * GR / (HR + lam)
         ok = (HL >= min_weight) & (HR >= min_weight) & features[None, :, None]
         gain = np.where(ok, gain, -np.inf).reshape(m, -1)
         best = np.argmax(gain, axis=1)
-        best_gain = gain[np.arange(m), best]
-        split = best_gain > 1e-12 * (np.abs(G * G / (H + lam)) + 1e-12)
+        best_gain = gain[np.arange(m), best] - G * G / (H + lam)
+        split = best_gain > 1e-6 * (np.abs(G * G / (H + lam)) + 1e-12)
         bf, bb = best // (n_bins - 1), best % (n_bins - 1)
         feature[ids[split]] = bf[split]
         threshold[ids[split]] = bb[split]
@@ -123,7 +123,7 @@ def grow_tree(Xb: np.ndarray, grad: np.ndarray, weight: np.ndarray, n_bins: int,
 
 
 def fit_forest(X: np.ndarray, y: np.ndarray, n_trees: int = 300, depth: int = 10, seed: int = 42,
-               max_bins: int = 64):
+               max_bins: int = 32):
     """Bagged regression trees; predictions are means of leaf means, so they
     always lie within the range of the training targets."""
     rng = np.random.default_rng(seed)
@@ -146,7 +146,7 @@ def predict_forest(model, X: np.ndarray) -> np.ndarray:
 
 def fit_boosted(X: np.ndarray, y: np.ndarray, rounds: int = 300, depth: int = 6, eta: float = 0.05,
                 subsample: float = 1.0, colsample: float = 1.0, seed: int = 42, lam: float = 1.0,
-                min_child_weight: float = 1.0, max_bins: int = 256):
+                min_child_weight: float = 1.0, max_bins: int = 64):
     """Gradient boosting with squared loss, starting from the training mean."""
     rng = np.random.default_rng(seed)
     binner = Binner.fit(X, max_bins)

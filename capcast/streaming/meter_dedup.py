@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from capcast.functions.columns import utc_date
+from capcast.functions.columns import utc_month
 from capcast.operators.versions import distinct_versions
 from capcast.session import job_folder
 from capcast.streaming.common import committed, run_available, table_stream, write_batch
@@ -16,18 +16,18 @@ BRONZE_COLUMNS = ["reading_id", "ingested_at", "subscription_id", "resource_id",
 
 
 def dedup_readings(spark: SparkSession, readings: DataFrame, bronze: str, checkpoint: str) -> None:
-    """Append versions not written before. Bronze is partitioned by reading day,
-    and a re-delivery carries its version's reading day, so the check against
-    earlier batches joins on the day as well and reads only those days'
-    partitions (dynamic partition pruning)."""
+    """Append versions not written before. Bronze is partitioned by reading
+    month, and a re-delivery carries its version's reading month, so the check
+    against earlier batches joins on the month as well and reads only those
+    months' partitions (dynamic partition pruning)."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         fresh = distinct_versions(batch.select(*BRONZE_COLUMNS), VERSION).withColumn(
-            "reading_day", utc_date("reading_start"))
+            "reading_month", utc_month("reading_start"))
         seen = committed(spark, bronze, batch_id)
         if seen is not None:
-            keys = ["reading_day", *VERSION]
+            keys = ["reading_month", *VERSION]
             fresh = fresh.join(seen.select(*keys), keys, "left_anti")
-        write_batch(fresh, bronze, batch_id, ("reading_day",))
+        write_batch(fresh, bronze, batch_id, ("reading_month",))
 
     run_available(readings, handle, checkpoint)
 
