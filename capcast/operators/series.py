@@ -42,8 +42,14 @@ def with_target(df: DataFrame, compute_measure: str = "demand_actual",
 
 
 def target_series(demand: DataFrame, start: dt.date = SPAN_START, end: dt.date = SPAN_END) -> DataFrame:
-    """(cluster_id, usage_date, service, y) for every kept demand row."""
-    return with_target(kept_demand(demand, start, end)).select(
+    """(cluster_id, usage_date, region, service, y) for every kept demand row.
+
+    Only the columns the target needs are carried into the version aggregate,
+    so the scan reads no others.
+    """
+    needed = demand.select("cluster_id", "usage_date", "region", "service", "demand_actual", "storage_tb",
+                           "ingested_at")
+    return with_target(kept_demand(needed, start, end)).select(
         "cluster_id", "usage_date", "region", "service", "y")
 
 
