@@ -9,7 +9,7 @@ the published comparison does, so their scores are not like for like.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from capcast.functions.columns import is_service
@@ -253,3 +253,24 @@ def forecast_union(compute: DataFrame, storage: DataFrame) -> DataFrame:
         F.col("forecast_month").alias("period_start"), F.lit("storage_tb").alias("measure"),
         F.col("forecast_storage_tb").alias("forecast"))
     return daily.unionByName(monthly)
+
+
+def rank_models(comparison: DataFrame, keys: list[str]) -> DataFrame:
+    """Rank models by MAPE within each series (nulls last, then model name)
+    and overall by mean MAPE across series. The overall ranking sorts one row
+    per model, a table bounded by the number of models."""
+    w = Window.partitionBy(*keys).orderBy(F.col("mape").isNull(), "mape", "model")
+    per_series = comparison.select(F.lit("series").alias("scope"), *keys, "model", "mape",
+                                   F.row_number().over(w).cast("int").alias("rank"))
+    overall = comparison.groupBy("model").agg(F.avg("mape").alias("mape"))
+    w_all = Window.orderBy(F.col("mape").isNull(), "mape", "model")
+    overall = overall.select(F.lit("overall").alias("scope"), *[F.lit(None).cast(comparison.schema[k].dataType)
+                                                                 .alias(k) for k in keys],
+                             "model", "mape", F.row_number().over(w_all).cast("int").alias("rank"))
+    return per_series.unionByName(overall)
+
+
+def model_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which model forecasts each compute cluster best over its last 30 days, and
+    which is best overall: the daily compute comparison ranked by MAPE."""
+    return rank_models(compare_daily_compute(gold_frame(spark, tables_dir)), KEY)

@@ -76,4 +76,5 @@ QUERIES = {
     "meter_stream_dedup": meter_dedup.meter_stream_dedup,
     "late_tolerant_hourly_usage": hourly_usage.late_tolerant_hourly_usage,
     "end_to_end_forecast_run": runs.end_to_end_forecast_run,
+    "model_ranking": forecasts.model_ranking,
 }

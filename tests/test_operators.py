@@ -162,3 +162,13 @@ def test_rolling_zscore_needs_full_history(spark):
     out = sorted(features.rolling_zscore(df, ["k"], "y", 28).collect(), key=lambda r: r.usage_date)
     assert all(r.z is None for r in out[:28])
     assert out[29].z > 3 and not math.isnan(out[29].z)
+
+
+def test_rank_models_orders_by_mape_with_nulls_last(spark):
+    from capcast.plans.forecasts import rank_models
+    cmp = spark.createDataFrame([(1, "A", 3.0), (1, "B", None), (1, "C", 1.0), (2, "A", 2.0), (2, "B", 2.0),
+                                 (2, "C", 9.0)], "cluster_id long, model string, mape double")
+    out = {(r.scope, r.cluster_id, r.model): r["rank"] for r in rank_models(cmp, ["cluster_id"]).collect()}
+    assert out[("series", 1, "C")] == 1 and out[("series", 1, "A")] == 2 and out[("series", 1, "B")] == 3
+    assert out[("series", 2, "A")] == 1 and out[("series", 2, "B")] == 2
+    assert out[("overall", None, "B")] == 1 and out[("overall", None, "A")] == 2 and out[("overall", None, "C")] == 3
