@@ -23,6 +23,6 @@ fc AS (
   SELECT cluster_id, model, n, 100 * avg(CASE WHEN y <> 0 THEN abs(y - yhat) / abs(y) END) AS mape
   FROM pred GROUP BY cluster_id, model, n
 )
-SELECT cluster_id, arg_min(model, (mape IS NULL, mape, n)) AS best_model, min(mape) AS mape,
+SELECT cluster_id, arg_min_null(model, (mape IS NULL, mape, n)) AS best_model, min(mape) AS mape,
        CAST(count(mape) AS INTEGER) AS windows_scored
 FROM m GROUP BY cluster_id
