@@ -91,17 +91,23 @@ def normalize_with_train(df: DataFrame, keys: Sequence[str], value: str,
     return df.withColumns({"z_score": z, "min_max": mm}).drop("_mean", "_sd", "_min", "_max")
 
 
-def fill_calendar(df: DataFrame, keys: Sequence[str], value: str, date_col: str = "usage_date") -> DataFrame:
+def fill_calendar(df: DataFrame, keys: Sequence[str], value: str, date_col: str = "usage_date",
+                  fill: str = "last") -> DataFrame:
     """One row per calendar day from each series' first to last date.
 
-    Each kept row emits itself and the missing days up to the next kept row,
-    carrying its value forward (`filled` marks the carried days). This needs
-    one window and a generator, and no join back to a calendar table.
+    Each kept row emits itself and the missing days up to the next kept row;
+    missing days carry the last value (`fill="last"`), zero (`"zero"`) or null
+    (`"null"`), and `filled` marks them. This needs one window and a
+    generator, and no join back to a calendar table.
     """
+    if fill not in ("last", "zero", "null"):
+        raise ValueError("fill must be 'last', 'zero' or 'null'")
     w = Window.partitionBy(*keys).orderBy(date_col)
-    nxt = F.lead(date_col).over(w)
-    df = df.withColumn("_next", nxt)
+    df = df.withColumn("_next", F.lead(date_col).over(w))
     upto = F.coalesce(F.date_sub(F.col("_next"), 1), F.col(date_col))
     days = F.sequence(F.col(date_col), upto)
     out = df.select(*keys, F.col(date_col).alias("_own"), value, F.explode(days).alias(date_col))
-    return out.select(*keys, date_col, value, (F.col(date_col) != F.col("_own")).alias("filled"))
+    filled = F.col(date_col) != F.col("_own")
+    carried = {"last": F.col(value), "zero": F.when(filled, F.lit(0.0)).otherwise(F.col(value)),
+               "null": F.when(~filled, F.col(value))}[fill]
+    return out.select(*keys, date_col, carried.alias(value), filled.alias("filled"))
