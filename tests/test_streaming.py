@@ -99,3 +99,29 @@ def test_late_tolerant_totals_restart(spark, scratch_dir):
     late = committed(spark, f"{out}/late")
     assert late.agg(F.sum("late_rows")).first()[0] == readings.where(
         F.unix_seconds("ingested_at") > F.floor(F.unix_seconds("reading_start") / 3600) * 3600 + 49 * 3600).count()
+
+
+def test_current_demand_merge_restarts_and_replays(spark, scratch_dir):
+    from capcast.plans.layers import demand_merge_upsert
+    from capcast.streaming.current_tables import current_demand
+    folder = os.path.join(data_root(), "odd")
+    source = os.path.join(scratch_dir, "demand_daily")
+    os.makedirs(source)
+    staged = os.path.join(scratch_dir, "staged")
+    os.makedirs(staged)
+    parts = _split_table(os.path.join(folder, "demand_daily.parquet"), staged, 3)
+    schema = spark.read.parquet(parts[0]).schema
+    table, ck = os.path.join(scratch_dir, "current"), os.path.join(scratch_dir, "ck")
+    for p in parts:
+        os.link(p, os.path.join(source, os.path.basename(p)))
+        current_demand(spark, spark.readStream.schema(schema).parquet(source), table, ck)
+    cols = ["cluster_id", "usage_date", "region", "service", "demand_actual", "usage_units", "storage_tb",
+            "ingested_at", "source_file"]
+    expected = _rows(demand_merge_upsert(spark, folder), cols)
+    from capcast.plans.runs import current_snapshot
+    assert _rows(current_snapshot(spark, table), cols) == expected
+    # replaying every part again as new files changes nothing
+    for p in parts:
+        os.link(p, os.path.join(source, "again-" + os.path.basename(p)))
+    current_demand(spark, spark.readStream.schema(schema).parquet(source), table, ck)
+    assert _rows(current_snapshot(spark, table), cols) == expected
