@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from capcast.functions.columns import nan_to_null
 from capcast.operators import features
-from capcast.operators.series import HORIZON, holdout, kept_demand, series_tail as tail_rows, with_target
+from capcast.operators.series import HORIZON, holdout, kept_demand, series_tail as tail_rows
 from capcast.plans.baselines import cluster_series
 from capcast.sources.tables import read_table
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from capcast.functions.columns import utc_month
 from capcast.operators.versions import distinct_versions

@@ -4,7 +4,6 @@ import datetime as dt
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from capcast.functions.columns import canonical_text
 from capcast.models.baseline import moving_average_predictions
