@@ -61,3 +61,15 @@ def test_merge_keeps_latest_and_replays_cleanly(spark, scratch_dir):
     assert sorted((r.cluster_id, r.v) for r in current_snapshot(spark, table).collect()) == state
     merge_latest(spark, b2, table, keys, "ingested_at", 2)   # a retried batch overwrites its own snapshot
     assert sorted((r.cluster_id, r.v) for r in current_snapshot(spark, table).collect()) == state
+
+
+def test_usage_reports_from_materialised_readings(spark, scratch_dir):
+    from capcast.plans import usage
+    from capcast.plans.runs import run_usage_reports
+    folder = os.path.join(data_root(), "odd")
+    written = run_usage_reports(spark, folder, scratch_dir)
+    clean = lambda v: None if isinstance(v, float) and v != v else (round(v, 6) if isinstance(v, float) else v)
+    rows = lambda df: sorted((tuple(clean(x) for x in r) for r in df.collect()), key=str)
+    for name in ("meter_daily_usage", "tenant_top_consumers", "segment_usage_monthly", "resource_activity_sessions",
+                 "tag_usage_breakdown", "spot_usage_share", "cluster_peak_hour_usage"):
+        assert rows(spark.read.parquet(written[name])) == rows(getattr(usage, name)(spark, folder)), name
