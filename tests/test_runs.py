@@ -73,3 +73,27 @@ def test_usage_reports_from_materialised_readings(spark, scratch_dir):
     for name in ("meter_daily_usage", "tenant_top_consumers", "segment_usage_monthly", "resource_activity_sessions",
                  "tag_usage_breakdown", "spot_usage_share", "cluster_peak_hour_usage"):
         assert rows(spark.read.parquet(written[name])) == rows(getattr(usage, name)(spark, folder)), name
+
+
+def test_landed_csv_to_gold(spark, scratch_dir):
+    from capcast.operators.gold import build_gold
+    from capcast.plans.runs import run_silver_from_landing
+    folder = os.path.join(data_root(), "sf0.01")
+    run_bronze_landing(spark, folder, scratch_dir)
+    silver = run_silver_from_landing(spark, scratch_dir)
+    demand = spark.read.parquet(silver["demand"])
+    types = dict(demand.dtypes)
+    assert types["cluster_id"] == "bigint" and types["usage_date"] == "date" and types["demand_actual"] == "double"
+    external = spark.read.parquet(silver["external"])
+    assert dict(external.dtypes)["month"] == "date"
+    assert types["ingested_at"] == "timestamp"
+    gold = build_gold(demand, spark.read.parquet(silver["feature"]), external.withColumnRenamed("ingested_at", "published_at"))
+    assert gold.count() == gold.select("cluster_id", "usage_date").distinct().count() > 0
+    assert gold.where(F.col("region").isNull() | F.col("demand_actual").isNull()).count() == 0
+
+
+def test_command_line_runner(spark, scratch_dir):
+    from capcast.__main__ import main
+    out = os.path.join(scratch_dir, "out")
+    assert main(["series_tail", os.path.join(data_root(), "sf0.001"), out]) == 0
+    assert spark.read.parquet(out).count() > 0
