@@ -235,7 +235,8 @@ def capacity_plan(fc: DataFrame, capacity: DataFrame, headroom: float = 0.2) ->
     return with_cap.select(
         "cluster_id", "month", "peak_forecast", required.alias("required_capacity"),
         F.col("capacity_units").alias("installed_capacity"),
-        F.greatest(F.lit(0.0), required - F.col("capacity_units")).alias("shortfall"))
+        F.when(F.col("capacity_units").isNotNull(),
+               F.greatest(F.lit(0.0), required - F.col("capacity_units"))).alias("shortfall"))
 
 
 def published_forecast_union(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -171,3 +171,21 @@ def test_rank_models_orders_by_mape_with_nulls_last(spark):
     assert out[("series", 1, "C")] == 1 and out[("series", 1, "A")] == 2 and out[("series", 1, "B")] == 3
     assert out[("series", 2, "A")] == 1 and out[("series", 2, "B")] == 2
     assert out[("overall", None, "B")] == 1 and out[("overall", None, "A")] == 2 and out[("overall", None, "C")] == 3
+
+
+def test_capacity_plan_shortfall(spark):
+    from capcast.plans.forecasts import capacity_plan
+    fc = spark.createDataFrame([(1, D(2025, 1, 30), 100.0), (1, D(2025, 1, 31), 150.0), (1, D(2025, 2, 1), 90.0),
+                                (2, D(2025, 1, 30), 10.0)], "cluster_id long, date date, forecast_demand_actual double")
+    cap = spark.createDataFrame([(7, 1, 200.0, dt.datetime(2025, 1, 31, 5), dt.datetime(2025, 1, 1)),
+                                 (8, 1, 100.0, dt.datetime(2020, 1, 1), dt.datetime(2020, 1, 1))],
+                                "change_id long, cluster_id long, capacity_units double, effective_from timestamp, "
+                                "recorded_at timestamp")
+    out = {(r.cluster_id, r.month): r for r in capacity_plan(fc, cap).collect()}
+    jan = out[(1, D(2025, 1, 1))]
+    assert jan.peak_forecast == 150.0 and jan.required_capacity == pytest.approx(180.0)
+    assert jan.installed_capacity == 100.0 and jan.shortfall == pytest.approx(80.0)   # in force on Jan 30
+    feb = out[(1, D(2025, 2, 1))]
+    assert feb.installed_capacity == 200.0 and feb.shortfall == 0.0
+    none = out[(2, D(2025, 1, 1))]
+    assert none.installed_capacity is None and none.shortfall is None
