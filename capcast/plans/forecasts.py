@@ -275,3 +275,24 @@ def model_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which model forecasts each compute cluster best over its last 30 days, and
     which is best overall: the daily compute comparison ranked by MAPE."""
     return rank_models(compare_daily_compute(gold_frame(spark, tables_dir)), KEY)
+
+
+def runway(fc: DataFrame, capacity: DataFrame, limit: float = 0.9) -> DataFrame:
+    """Per cluster, the first forecast day whose demand exceeds `limit` of the
+    capacity in force that day (null when none does), with the peak
+    utilisation over the horizon."""
+    daily = capacity_in_force(fc.withColumnRenamed("date", "usage_date"), capacity)
+    cap = F.col("capacity_units")
+    util = F.try_divide(F.col("forecast_demand_actual"), F.when(cap > 0, cap))
+    marked = daily.withColumn("utilization", util)
+    return marked.groupBy("cluster_id").agg(
+        F.min(F.when(F.col("utilization") > limit, F.col("usage_date"))).alias("first_breach_date"),
+        F.max("utilization").alias("peak_utilization"),
+        F.min("usage_date").alias("horizon_start"), F.max("usage_date").alias("horizon_end"),
+        F.count(F.when(F.col("utilization") > limit, 1)).cast("int").alias("breach_days"))
+
+
+def capacity_runway(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When does each compute cluster's forecast demand first pass 90% of its
+    installed capacity within the published 30-day horizon?"""
+    return runway(compute_forecast_frame(spark, tables_dir), read_table(spark, tables_dir, "cluster_capacity"))

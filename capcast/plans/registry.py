@@ -77,4 +77,5 @@ QUERIES = {
     "late_tolerant_hourly_usage": hourly_usage.late_tolerant_hourly_usage,
     "end_to_end_forecast_run": runs.end_to_end_forecast_run,
     "model_ranking": forecasts.model_ranking,
+    "capacity_runway": forecasts.capacity_runway,
 }

@@ -189,3 +189,18 @@ def test_capacity_plan_shortfall(spark):
     assert feb.installed_capacity == 200.0 and feb.shortfall == 0.0
     none = out[(2, D(2025, 1, 1))]
     assert none.installed_capacity is None and none.shortfall is None
+
+
+def test_runway_first_breach(spark):
+    from capcast.plans.forecasts import runway
+    fc = spark.createDataFrame([(1, D(2025, 1, 1), 50.0), (1, D(2025, 1, 2), 95.0), (1, D(2025, 1, 3), 99.0),
+                                (2, D(2025, 1, 1), 10.0)], "cluster_id long, date date, forecast_demand_actual double")
+    cap = spark.createDataFrame([(1, 1, 100.0, dt.datetime(2020, 1, 1), dt.datetime(2020, 1, 1)),
+                                 (2, 1, 200.0, dt.datetime(2025, 1, 3), dt.datetime(2024, 12, 1)),
+                                 (3, 2, 100.0, dt.datetime(2020, 1, 1), dt.datetime(2020, 1, 1))],
+                                "change_id long, cluster_id long, capacity_units double, effective_from timestamp, "
+                                "recorded_at timestamp")
+    out = {r.cluster_id: r for r in runway(fc, cap).collect()}
+    assert out[1].first_breach_date == D(2025, 1, 2) and out[1].breach_days == 1
+    assert out[1].peak_utilization == pytest.approx(0.95)
+    assert out[2].first_breach_date is None and out[2].breach_days == 0
