@@ -34,7 +34,8 @@ def committed(spark: SparkSession, folder: str, before_batch: int | None = None)
 def write_batch(df: DataFrame, folder: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
     """Replace the output of one micro-batch (idempotent when the batch is replayed)."""
     if partition_by:
-        df = df.sortWithinPartitions(*partition_by)
+        # all rows of a partition value in one task: one file per value, not one per task and value
+        df = df.repartition(*partition_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

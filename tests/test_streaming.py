@@ -87,7 +87,7 @@ def test_late_tolerant_totals_restart(spark, scratch_dir):
     for p in parts:
         os.link(p, os.path.join(source, os.path.basename(p)))
         collect_on_time(spark, spark.readStream.schema(schema).parquet(source), out, f"{out}/ck")
-    staged_totals = hourly_totals(committed(spark, f"{out}/on_time"))
+    staged_totals = spark.read.parquet(f"{out}/totals")
     readings = spark.read.parquet(os.path.join(folder, "meter_readings.parquet"))
     one_batch = os.path.join(scratch_dir, "one")
     collect_on_time(spark, table_stream(spark, folder, "meter_readings"), one_batch, f"{one_batch}/ck")
@@ -95,6 +95,9 @@ def test_late_tolerant_totals_restart(spark, scratch_dir):
     a = _rows(staged_totals.withColumn("total_quantity", F.round("total_quantity", 6)), cols)
     b = _rows(hourly_totals(committed(spark, f"{one_batch}/on_time"))
               .withColumn("total_quantity", F.round("total_quantity", 6)), cols)
+    c = _rows(spark.read.parquet(f"{one_batch}/totals").withColumn("total_quantity", F.round("total_quantity", 6)),
+              cols)
+    assert b == c
     assert a == b
     late = committed(spark, f"{out}/late")
     assert late.agg(F.sum("late_rows")).first()[0] == readings.where(
