@@ -97,3 +97,16 @@ def test_command_line_runner(spark, scratch_dir):
     out = os.path.join(scratch_dir, "out")
     assert main(["series_tail", os.path.join(data_root(), "sf0.001"), out]) == 0
     assert spark.read.parquet(out).count() > 0
+
+
+def test_dirty_csv_to_published_tables(spark, scratch_dir):
+    from capcast.plans.runs import run_from_landing
+    written = run_from_landing(spark, os.path.join(data_root(), "odd"), scratch_dir)
+    for name in ("gold", "comparison_daily_compute", "comparison_daily_storage", "comparison_monthly_storage",
+                 "forecast_compute", "forecast_storage"):
+        df = spark.read.parquet(written[name])
+        assert df.count() >= 0 and len(df.columns) > 0
+    gold = spark.read.parquet(written["gold"])
+    assert gold.count() == gold.select("cluster_id", "usage_date").distinct().count() > 0
+    quarantine = spark.read.parquet(os.path.join(scratch_dir, "quarantine", "demand"))
+    assert set(quarantine.columns) >= {"path", "line_no", "line"}
