@@ -84,9 +84,10 @@ def grow_tree(Xb: np.ndarray, grad: np.ndarray, weight: np.ndarray, n_bins: int,
         value[ids] = G / (H + lam)
         if level == depth:
             break
-        # Nodes too light to give two children of min_weight stay leaves; dropping
-        # them keeps the histograms of deep levels small.
-        open_node = H >= 2 * min_weight
+        # Nodes too light to give two children of min_weight, or holding a single
+        # distinct sample (bootstrap copies), stay leaves; dropping them keeps the
+        # histograms of deep levels small.
+        open_node = (H >= 2 * min_weight) & (np.bincount(local, minlength=m) >= 2)
         if not open_node.all():
             keep = open_node[local]
             node, g, h, X, live = node[keep], g[keep], h[keep], X[keep], live[keep]
