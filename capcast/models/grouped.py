@@ -1,10 +1,12 @@
 """Run per-series forecasters across all series with one grouped map.
 
-Spark hash-partitions the rows by series key, and each Python task receives
-whole series as pandas frames through Arrow. A series is bounded by the
-calendar span, so no group can outgrow a task. Every model of a comparison
-runs in the same pass, so a comparison costs a single shuffle. A model that
-fails or lacks data gives null forecasts for its series only.
+Spark partitions the rows by series (see `spread_series`), and each Python
+task receives whole series as pandas frames through Arrow. A series is
+bounded by the calendar span, so no group can outgrow a task. Every model of
+a comparison runs in the same pass, so a comparison costs a single shuffle.
+A model that fails or lacks data gives null forecasts for its series only.
+Fits are deterministic (fixed seeds), so a task re-run after a lost executor
+gives the same rows.
 """
 
 from __future__ import annotations
@@ -25,8 +27,10 @@ SLOT_LIMIT_PER_CORE = 16   # below this many series per core, place series one p
 
 @dataclass(frozen=True)
 class Model:
-    """A forecaster: `univariate(train_y, horizon)` or `regressor(X_train, y_train, X_test)`,
-    or `seasonal(train_frame, horizon, future_frame)` for the additive model."""
+    """A forecaster, given as one of: `univariate(train_y, horizon)`,
+    `regressor(X_train, y_train, X_test, **params)`, or
+    `calendar(train_dates, train_y, future_dates, **params)` for models that
+    read the calendar position of each point."""
     name: str
     univariate: Callable | None = None
     regressor: Callable | None = None
