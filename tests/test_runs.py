@@ -110,3 +110,26 @@ def test_dirty_csv_to_published_tables(spark, scratch_dir):
     assert gold.count() == gold.select("cluster_id", "usage_date").distinct().count() > 0
     quarantine = spark.read.parquet(os.path.join(scratch_dir, "quarantine", "demand"))
     assert set(quarantine.columns) >= {"path", "line_no", "line"}
+
+
+def test_end_to_end_resumes_after_a_stop(spark, scratch_dir, monkeypatch):
+    from capcast.plans import runs
+    folder = os.path.join(data_root(), "sf0.001")
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped")   # simulated crash during the comparison stage
+
+    real = runs.run_comparisons
+    monkeypatch.setattr(runs, "run_comparisons", stop)
+    try:
+        runs.run_end_to_end(spark, folder, scratch_dir)
+        raise AssertionError("the simulated stop did not happen")
+    except RuntimeError as exc:
+        assert str(exc) == "stopped"
+    bronze_files = sorted(glob.glob(os.path.join(scratch_dir, "bronze", "demand", "*.parquet")))
+    stamps = [os.path.getmtime(p) for p in bronze_files]
+    assert not os.path.exists(os.path.join(scratch_dir, "published", "comparison_daily_compute"))
+    monkeypatch.setattr(runs, "run_comparisons", real)
+    manifest = {r.table_name: r.row_count for r in runs.run_end_to_end(spark, folder, scratch_dir).collect()}
+    assert [os.path.getmtime(p) for p in bronze_files] == stamps            # finished stages were not redone
+    assert manifest["comparison_daily_compute"] > 0 and manifest["forecast_storage"] > 0
