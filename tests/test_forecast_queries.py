@@ -124,3 +124,12 @@ def test_region_comparison(spark, tables):
     out = forecasts.region_model_comparison(spark, tables).toPandas()
     assert (out.groupby(["region", "service"]).model.apply(set) == {"ARIMA", "SARIMAX", "Holt_Winters"}).all()
     assert (out.test_rows == 30).all() and (out.mape.dropna() >= 0).all()
+
+
+def test_held_out_accuracy(spark, tables):
+    daily = forecasts.daily_compute_model_comparison(spark, tables).toPandas()
+    assert daily.mape.notna().all() and (daily.mape < 20).all(), daily
+    best = daily.groupby("cluster_id").mape.min()
+    assert (best < 6).all()
+    monthly = forecasts.monthly_storage_model_comparison(spark, tables).toPandas()
+    assert monthly.mape.notna().all() and (monthly.mape < 10).all(), monthly
