@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, StringType, StructField, StructType
 
 from capcast.models import additive, arima, smoothing, trees
+from capcast.session import cores
 
 SLOT_LIMIT_PER_CORE = 16   # below this many series per core, place series one per task
 
@@ -112,11 +113,11 @@ def spread_series(frame: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, lis
     by that partitioning, so no further exchange is planned.
     """
     spark = frame.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    hashed = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * cores)
+    slots_total = cores(spark)
+    hashed = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * slots_total)
     ids = frame.select(*keys).distinct()
     n_series = ids.count()
-    if n_series == 0 or n_series > SLOT_LIMIT_PER_CORE * cores:
+    if n_series == 0 or n_series > SLOT_LIMIT_PER_CORE * slots_total:
         return frame.repartition(hashed, *keys), list(keys)
     slots = ids.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)],
                        (F.row_number().over(Window.orderBy(*keys)) - 1).alias("_slot"))

@@ -32,6 +32,15 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     return builder.getOrCreate()
 
 
+def cores(spark: SparkSession) -> int:
+    """Task slots of the session: the context's default parallelism, or the
+    shuffle-partition setting where no context is reachable (remote sessions)."""
+    try:
+        return spark.sparkContext.defaultParallelism
+    except NotImplementedError:
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
@@ -40,14 +49,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     survives the loss of any executor.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    if root:
+        return root.rstrip("/")
+    try:
+        context = spark.sparkContext
+    except NotImplementedError:
+        raise RuntimeError("no checkpoint folder: set spark.checkpoint.dir to a shared location") from None
+    root = context.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not context.master.startswith("local"):
             raise RuntimeError("no checkpoint folder: set spark.checkpoint.dir to a shared location")
         # A local session has no shared storage to name; its own scratch folder serves.
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="capcast-checkpoints-"))
-        root = spark.sparkContext.getCheckpointDir()
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="capcast-checkpoints-"))
+        root = context.getCheckpointDir()
     return root.rstrip("/")
 
 
