@@ -38,13 +38,17 @@ def additive_forecast(month_index, month_of_year, y, future_index, future_month_
     t_raw = np.asarray(month_index, dtype=float)
     y = np.asarray(y, dtype=float)
     n = len(y)
-    if n < min_points:
+    if n < min_points or n == 0:
         return None
+    if n < 3:
+        # too short for a trend and a season: carry the last value forward
+        return np.full(len(np.asarray(future_index)), y[-1])
     t0, span = t_raw.min(), max(t_raw.max() - t_raw.min(), 1.0)
     t = (t_raw - t0) / span
     scale = max(np.abs(y).max(), 1e-12)
     ys = y / scale
-    k = min(harmonics, MAX_HARMONICS)
+    # a year of points carries all six harmonics; a shorter history carries fewer
+    k = min(harmonics, MAX_HARMONICS, max(0, (n - 2) // 2))
     n_cp = int(min(n_changepoints, max(0, int(0.8 * n) - 2)))
     cps = np.linspace(0, 0.8, n_cp + 2)[1:-1] if n_cp > 0 else np.zeros(0)
     X = _design(t, np.asarray(month_of_year, dtype=float), cps, k)

@@ -79,8 +79,9 @@ def boosted_trees(rounds: int = 300, depth: int = 6, eta: float = 0.05, subsampl
                                                             subsample=subsample, colsample=colsample, seed=seed))
 
 
-def additive_trend_season() -> Model:
-    return Model("Prophet", calendar=_monthly_additive)
+def additive_trend_season(min_months: int = 12) -> Model:
+    """Trend plus yearly season; with fewer than `min_months` months it gives no forecast."""
+    return Model("Prophet", calendar=_monthly_additive, params=dict(min_points=min_months))
 
 
 def _safe(fn, *args, **kw):

@@ -214,7 +214,9 @@ def storage_forecast_12m(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def forecast_storage(gold: DataFrame) -> DataFrame:
     frame = gold_monthly(gold, "storage")
-    out = grouped.monthly_calendar_forecast(frame, KEY, grouped.additive_trend_season(), 12,
+    # published forecasts must exist for every cluster: short histories get fewer
+    # seasonal terms, or the last value below three months
+    out = grouped.monthly_calendar_forecast(frame, KEY, grouped.additive_trend_season(min_months=1), 12,
                                             carry=("region", "service"))
     return out.select("forecast_month", "cluster_id", "region", "service",
                       F.col("yhat").alias("forecast_storage_tb"))

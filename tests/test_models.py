@@ -128,3 +128,19 @@ def test_monthly_calendar_forecast_gives_month_starts(spark):
     assert list(out.sort_values("forecast_month").forecast_month) == [
         (pd.Timestamp("2025-01-01") + pd.DateOffset(months=i)).date() for i in range(12)]
     assert np.isfinite(out.yhat).all()
+
+
+def test_additive_forecast_short_histories():
+    months = np.arange(8)
+    y = 100.0 + 3 * months
+    f = additive_forecast(months, months % 12 + 1, y, np.arange(8, 20), np.arange(8, 20) % 12 + 1, min_points=1)
+    assert f is not None and np.all(np.isfinite(f))
+    assert additive_forecast(months[:2], months[:2] + 1, y[:2], [2, 3], [3, 4], min_points=1) == pytest.approx([103.0, 103.0])
+    assert additive_forecast(months, months % 12 + 1, y, [8], [9]) is None      # backtest rule: 12 months needed
+
+
+def test_storage_forecast_for_a_short_cluster(spark):
+    rows = [(9, (pd.Timestamp("2024-06-01") + pd.DateOffset(months=i)).date(), float(50 + i)) for i in range(5)]
+    frame = spark.createDataFrame(rows, "cluster_id long, month date, y double")
+    out = grouped.monthly_calendar_forecast(frame, ["cluster_id"], grouped.additive_trend_season(min_months=1), 12)
+    assert out.where("yhat IS NOT NULL").count() == 12
