@@ -29,3 +29,17 @@ def capacity_utilization_daily(spark: SparkSession, tables_dir: str, limit: floa
     util = F.try_divide(F.col("demand_actual"), F.when(cap != 0, cap))
     return d.select("cluster_id", "usage_date", "demand_actual", "capacity_units", util.alias("utilization"),
                     F.coalesce(util > limit, F.lit(False)).alias("over_90"))
+
+
+def capacity_headroom_monthly(spark: SparkSession, tables_dir: str, limit: float = 0.9) -> DataFrame:
+    """How close each cluster ran to its installed capacity in every month:
+    the smallest daily headroom (capacity in force minus demand), the peak
+    utilisation, and the days above `limit`."""
+    d = _with_capacity(spark, tables_dir)
+    cap = F.col("capacity_units")
+    util = F.try_divide(F.col("demand_actual"), F.when(cap != 0, cap))
+    return (d.withColumns({"_headroom": cap - F.col("demand_actual"), "_util": util})
+            .groupBy("cluster_id", F.trunc("usage_date", "month").alias("month"))
+            .agg(F.min("_headroom").alias("min_headroom"), F.max("_util").alias("peak_utilization"),
+                 F.count(F.lit(1)).cast("int").alias("days"),
+                 F.count(F.when(F.col("_util") > limit, 1)).cast("int").alias("days_over_90")))

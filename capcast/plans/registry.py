@@ -78,4 +78,5 @@ QUERIES = {
     "end_to_end_forecast_run": runs.end_to_end_forecast_run,
     "model_ranking": forecasts.model_ranking,
     "capacity_runway": forecasts.capacity_runway,
+    "capacity_headroom_monthly": capacity.capacity_headroom_monthly,
 }
