@@ -43,6 +43,17 @@ def _forest(X, y, Xt, **kw):
     return trees.predict_forest(trees.fit_forest(X, y, **kw), Xt)
 
 
+def _forest_band(X, y, Xt, lower=0.1, upper=0.9, **kw):
+    return trees.predict_forest_band(trees.fit_forest(X, y, **kw), Xt, lower, upper)
+
+
+def random_forest_band(n_trees: int = 300, depth: int = 10, seed: int = 42, lower: float = 0.1,
+                       upper: float = 0.9) -> "Model":
+    """The forest with a band: mean prediction and the trees' lower and upper quantiles."""
+    return Model("Random_Forest", regressor=_forest_band,
+                 params=dict(n_trees=n_trees, depth=depth, seed=seed, lower=lower, upper=upper))
+
+
 def _boosted(X, y, Xt, **kw):
     return trees.predict_boosted(trees.fit_boosted(X, y, **kw), Xt)
 
@@ -174,11 +185,15 @@ def backtest(frame: DataFrame, keys: Sequence[str], models: Sequence[Model], hor
 
 
 def replay_forecast(frame: DataFrame, keys: Sequence[str], model: Model, steps: int,
-                    features: Sequence[str], carry: Sequence[str] = (), date_col: str = "usage_date") -> DataFrame:
+                    features: Sequence[str], carry: Sequence[str] = (), date_col: str = "usage_date",
+                    band: bool = False) -> DataFrame:
     """Fit a regressor on every row of a series, predict its last `steps` rows
-    and date prediction i (oldest first) `i` days after the series' last date."""
+    and date prediction i (oldest first) `i` days after the series' last date.
+    With `band`, the regressor returns (mean, lower, upper) columns and the
+    output carries `lower` and `upper` too."""
+    extra = [StructField("lower", DoubleType()), StructField("upper", DoubleType())] if band else []
     schema = StructType([*_key_fields(frame, keys), *[frame.schema[c] for c in carry],
-                         StructField("date", DateType()), StructField("yhat", DoubleType())])
+                         StructField("date", DateType()), StructField("yhat", DoubleType()), *extra])
     feats = list(features)
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -191,7 +206,11 @@ def replay_forecast(frame: DataFrame, keys: Sequence[str], model: Model, steps:
         last = pd.Timestamp(pdf[date_col].iloc[-1])
         out = pd.DataFrame({c: [pdf[c].iloc[-1]] * k for c in [*keys, *carry]})
         out["date"] = [(last + pd.Timedelta(days=i)).date() for i in range(1, k + 1)]
-        out["yhat"] = yhat if yhat is not None else np.nan
+        if band:
+            cols = yhat if yhat is not None else np.full((k, 3), np.nan)
+            out["yhat"], out["lower"], out["upper"] = cols[:, 0], cols[:, 1], cols[:, 2]
+        else:
+            out["yhat"] = yhat if yhat is not None else np.nan
         return out
 
     spread, group = spread_series(frame.select(*keys, *carry, date_col, "y", *feats), keys)

@@ -145,6 +145,15 @@ def predict_forest(model, X: np.ndarray) -> np.ndarray:
     return np.mean([t.predict(Xb) for t in trees], axis=0)
 
 
+def predict_forest_band(model, X: np.ndarray, lower: float = 0.1, upper: float = 0.9) -> np.ndarray:
+    """Mean, lower and upper quantile of the trees' predictions, one row per sample."""
+    binner, trees = model
+    Xb = binner.transform(X)
+    per_tree = np.array([t.predict(Xb) for t in trees])
+    return np.column_stack([per_tree.mean(axis=0), np.quantile(per_tree, lower, axis=0),
+                            np.quantile(per_tree, upper, axis=0)])
+
+
 def fit_boosted(X: np.ndarray, y: np.ndarray, rounds: int = 300, depth: int = 6, eta: float = 0.05,
                 subsample: float = 1.0, colsample: float = 1.0, seed: int = 42, lam: float = 1.0,
                 min_child_weight: float = 1.0, max_bins: int = 64):

@@ -298,3 +298,14 @@ def capacity_runway(spark: SparkSession, tables_dir: str) -> DataFrame:
     """When does each compute cluster's forecast demand first pass 90% of its
     installed capacity within the published 30-day horizon?"""
     return runway(compute_forecast_frame(spark, tables_dir), read_table(spark, tables_dir, "cluster_capacity"))
+
+
+def compute_forecast_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The published 30-day compute forecast with an 80% band: the 10th and 90th
+    percentile of the forest's 300 tree predictions for each day, since
+    capacity is planned against the upper side."""
+    frame = gold_daily(gold_frame(spark, tables_dir), "compute")
+    out = grouped.replay_forecast(frame, KEY, grouped.random_forest_band(300, 10, 42), DAILY_HORIZON,
+                                  FEATURES, carry=("region", "service"), band=True)
+    return out.select("date", "cluster_id", "region", "service", F.col("yhat").alias("forecast_demand_actual"),
+                      F.col("lower").alias("lower_80"), F.col("upper").alias("upper_80"))

@@ -79,4 +79,5 @@ QUERIES = {
     "model_ranking": forecasts.model_ranking,
     "capacity_runway": forecasts.capacity_runway,
     "capacity_headroom_monthly": capacity.capacity_headroom_monthly,
+    "compute_forecast_intervals": forecasts.compute_forecast_intervals,
 }

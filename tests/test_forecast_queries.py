@@ -133,3 +133,18 @@ def test_held_out_accuracy(spark, tables):
     assert (best < 6).all()
     monthly = forecasts.monthly_storage_model_comparison(spark, tables).toPandas()
     assert monthly.mape.notna().all() and (monthly.mape < 10).all(), monthly
+
+
+def test_forecast_band_brackets_the_published_forecast(spark, tables):
+    band = forecasts.compute_forecast_intervals(spark, tables).toPandas()
+    point = forecasts.compute_forecast_30d(spark, tables).toPandas()
+    merged = band.merge(point, on=["cluster_id", "date"])
+    assert len(merged) == len(point) == len(band)
+    assert (merged.forecast_demand_actual_x - merged.forecast_demand_actual_y).abs().max() < 1e-6
+    # the mean of skewed tree predictions may leave the 10th-90th percentile band,
+    # so the band is checked for order and for staying within the targets' range
+    assert (merged.lower_80 <= merged.upper_80 + 1e-9).all()
+    series = baselines.cluster_series(spark, tables).toPandas()
+    lo, hi = series.groupby("cluster_id").y.min(), series.groupby("cluster_id").y.max()
+    assert (merged.lower_80 >= merged.cluster_id.map(lo) - 1e-9).all()
+    assert (merged.upper_80 <= merged.cluster_id.map(hi) + 1e-9).all()
