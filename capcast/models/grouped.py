@@ -122,7 +122,9 @@ def spread_series(frame: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, lis
     its own slot from a row number over the distinct keys (a table whose size
     was just checked, hence broadcast) and the rows are range-partitioned on
     the slot, one series per partition. Grouping by (slot, keys) is satisfied
-    by that partitioning, so no further exchange is planned.
+    by that partitioning, so no further exchange is planned. The count reads
+    only the key columns of `frame`'s plan (Catalyst prunes the rest), at the
+    cost of evaluating that plan once more.
     """
     spark = frame.sparkSession
     slots_total = cores(spark)

@@ -47,6 +47,7 @@ def collect_on_time(spark: SparkSession, readings: DataFrame, root: str, checkpo
         late = (tagged.where(~F.col("on_time")).groupBy("window_start")
                 .agg(F.count(F.lit(1)).alias("late_rows")))
         write_batch(late, f"{root}/late", batch_id)
+        # one row per calendar day the batch touches: bounded by the days in the span, not by data volume
         touched = F.broadcast(tagged.where("on_time").select("window_day").distinct())
         versions = committed(spark, f"{root}/on_time").join(touched, "window_day")
         totals = hourly_totals(versions).repartition("window_day")
