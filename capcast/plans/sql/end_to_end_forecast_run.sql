@@ -12,5 +12,5 @@ UNION ALL SELECT 'gold', count(*) FROM kept
 UNION ALL SELECT 'comparison_daily_compute', 5 * count(*) FILTER (WHERE svc = 'compute') FROM clusters
 UNION ALL SELECT 'comparison_daily_storage', 8 * count(*) FILTER (WHERE svc = 'storage') FROM clusters
 UNION ALL SELECT 'comparison_monthly_storage', 5 * count(*) FILTER (WHERE svc = 'storage') FROM clusters
-UNION ALL SELECT 'forecast_compute', coalesce(sum(least(30, n)) FILTER (WHERE svc = 'compute'), 0) FROM clusters
+UNION ALL SELECT 'forecast_compute', CAST(coalesce(sum(least(30, n)) FILTER (WHERE svc = 'compute'), 0) AS BIGINT) FROM clusters
 UNION ALL SELECT 'forecast_storage', 12 * count(*) FILTER (WHERE svc = 'storage') FROM clusters

@@ -20,7 +20,7 @@ WITH kept AS (
   FROM (SELECT *, CASE WHEN lower(regexp_replace(service, '^\s+|\s+$', '', 'g')) = 'compute'
                        THEN demand_actual ELSE storage_tb END AS v FROM kept) GROUP BY cluster_id
 )
-SELECT raw.cluster_id, raw_rows, raw_rows - distinct_rows AS duplicate_rows, restated_days,
+SELECT raw.cluster_id, raw_rows, CAST(raw_rows - distinct_rows AS BIGINT) AS duplicate_rows, restated_days,
        coalesce(kept_rows, 0) AS kept_rows, first_date, last_date,
        CAST(date_diff('day', first_date, last_date) + 1 - coalesce(kept_rows, 0) AS BIGINT) AS missing_days,
        coalesce(null_targets, 0) AS null_targets, coalesce(zero_targets, 0) AS zero_targets,
