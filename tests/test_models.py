@@ -6,6 +6,7 @@ import datetime as dt
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from capcast.models import grouped
 from capcast.models.additive import additive_forecast
@@ -144,3 +145,16 @@ def test_storage_forecast_for_a_short_cluster(spark):
     frame = spark.createDataFrame(rows, "cluster_id long, month date, y double")
     out = grouped.monthly_calendar_forecast(frame, ["cluster_id"], grouped.additive_trend_season(min_months=1), 12)
     assert out.where("yhat IS NOT NULL").count() == 12
+
+
+def test_fits_ignore_row_order_and_partitioning(spark):
+    frame = _series_frame(spark, {1: 120, 2: 90, 3: 60}, seed=5)
+    models = [grouped.auto_arima(), grouped.holt_winters(7), grouped.random_forest(15, 5), grouped.boosted_trees(20, 3)]
+    def run(df):
+        out = grouped.backtest(df, ["cluster_id"], models, 30, features=["f1", "f2"]).toPandas()
+        return out.sort_values(["cluster_id", "model", "usage_date"]).reset_index(drop=True)
+    base = run(frame)
+    shuffled = run(frame.orderBy(F.rand(11)).repartition(7))
+    again = run(frame)
+    assert np.allclose(base.yhat, shuffled.yhat, equal_nan=True)
+    assert np.array_equal(base.yhat.to_numpy(), again.yhat.to_numpy(), equal_nan=True)
