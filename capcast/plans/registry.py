@@ -80,4 +80,5 @@ QUERIES = {
     "capacity_runway": forecasts.capacity_runway,
     "capacity_headroom_monthly": capacity.capacity_headroom_monthly,
     "compute_forecast_intervals": forecasts.compute_forecast_intervals,
+    "late_rows_dropped": hourly_usage.late_rows_dropped,
 }

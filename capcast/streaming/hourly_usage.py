@@ -64,8 +64,10 @@ def late_tolerant_hourly_usage(spark: SparkSession, tables_dir: str) -> DataFram
     return spark.read.parquet(f"{root}/totals").select(*TOTAL_COLUMNS)
 
 
-def dropped_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame | None:
-    """The side output: rows dropped as late, per hour window."""
+def late_rows_dropped(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The side output of the hourly stream: per hour window, the readings
+    dropped for arriving more than 48 hours after the hour ended."""
     root = job_folder(spark, "late_tolerant_hourly_usage", tables_dir)
+    collect_on_time(spark, table_stream(spark, tables_dir, "meter_readings"), root, f"{root}/checkpoint")
     late = committed(spark, f"{root}/late")
-    return None if late is None else late.groupBy("window_start").agg(F.sum("late_rows").alias("late_rows"))
+    return late.groupBy("window_start").agg(F.sum("late_rows").alias("late_rows"))
