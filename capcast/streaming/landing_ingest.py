@@ -17,11 +17,15 @@ def ingest_landed_files(spark: SparkSession, files: DataFrame, bronze: str, quar
     """Append the lines of newly landed files of `feed` to `bronze`.
 
     Within a micro-batch each path keeps its earliest delivery; a path already
-    present in an earlier batch's output is skipped. Lines whose field count
-    differs from the header go to `quarantine`.
+    present in an earlier batch's output is skipped. Every delivery is also
+    logged (path, file_id, landed_at) next to `bronze`, so `landed_rows` can
+    report each path's earliest delivery even when copies arrive out of
+    order. Lines whose field count differs from the header go to `quarantine`.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        first = landing.first_deliveries(batch.where(F.col("feed") == feed)).drop("deliveries", "last_landed_at")
+        mine = batch.where(F.col("feed") == feed)
+        write_batch(mine.select("path", "file_id", "landed_at"), f"{bronze}_deliveries", batch_id)
+        first = landing.first_deliveries(mine).drop("deliveries", "last_landed_at")
         seen = committed(spark, bronze, batch_id)
         if seen is not None:
             first = first.join(seen.select("path").distinct(), "path", "left_anti")
@@ -32,9 +36,19 @@ def ingest_landed_files(spark: SparkSession, files: DataFrame, bronze: str, quar
     run_available(files.where(F.col("feed") == feed), handle, checkpoint)
 
 
+def landed_rows(spark: SparkSession, bronze: str) -> DataFrame:
+    """The ingested rows, each carrying its path's earliest delivery (file_id, landed_at)."""
+    first = (spark.read.parquet(f"{bronze}_deliveries").groupBy("path")
+             .agg(F.min_by(F.struct("file_id", "landed_at"), F.struct("landed_at", "file_id")).alias("_d")))
+    rows = spark.read.parquet(bronze).drop("file_id", "landed_at", "batch")
+    return (rows.join(first, "path")
+            .select(*[F.col(f"_d.{c}").alias(c) if c in ("file_id", "landed_at") else F.col(c)
+                      for c in BRONZE_COLUMNS]))
+
+
 def incremental_landing_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bronze demand rows after streaming every landed file once, resumable."""
     root = job_folder(spark, "incremental_landing_ingest", tables_dir)
     ingest_landed_files(spark, table_stream(spark, tables_dir, "landed_files"), f"{root}/bronze",
                         f"{root}/quarantine", f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/bronze").select(*BRONZE_COLUMNS)
+    return landed_rows(spark, f"{root}/bronze")

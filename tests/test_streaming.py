@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from capcast.streaming.hourly_usage import collect_on_time, hourly_totals
-from capcast.streaming.landing_ingest import incremental_landing_ingest, ingest_landed_files
+from capcast.streaming.landing_ingest import incremental_landing_ingest, ingest_landed_files, landed_rows
 from capcast.streaming.meter_dedup import dedup_readings, meter_stream_dedup
 from capcast.streaming.common import committed, table_stream
 from tests.conftest import data_root
@@ -48,7 +48,7 @@ def test_landing_ingest_restarts_without_loss_or_repeat(spark, scratch_dir):
     ingest_landed_files(spark, stream, f"{out}/bronze", f"{out}/quarantine", f"{out}/checkpoint")
     cols = ["path", "line_no", "file_id", "landed_at", "region", "service", "cluster_id", "date",
             "demand_actual", "usage_units", "storage_tb"]
-    incremental = _rows(spark.read.parquet(f"{out}/bronze"), cols)
+    incremental = _rows(landed_rows(spark, f"{out}/bronze"), cols)
     one_shot = _rows(incremental_landing_ingest(spark, folder), cols)
     assert incremental == one_shot
     assert len({(r[0], r[1]) for r in incremental}) == len(incremental)
@@ -128,3 +128,24 @@ def test_current_demand_merge_restarts_and_replays(spark, scratch_dir):
         os.link(p, os.path.join(source, "again-" + os.path.basename(p)))
     current_demand(spark, spark.readStream.schema(schema).parquet(source), table, ck)
     assert _rows(current_snapshot(spark, table), cols) == expected
+
+
+
+def test_landing_ingest_reports_earliest_delivery_in_any_order(spark, scratch_dir):
+    folder = os.path.join(data_root(), "odd")
+    table = pq.read_table(os.path.join(folder, "landed_files.parquet"))
+    # newest deliveries first: copies of a path arrive before the original
+    order = sorted(range(table.num_rows), key=lambda i: table.column("landed_at")[i].as_py(), reverse=True)
+    reversed_table = table.take(order)
+    source = os.path.join(scratch_dir, "landed")
+    os.makedirs(source)
+    out = os.path.join(scratch_dir, "out")
+    schema = spark.read.parquet(os.path.join(folder, "landed_files.parquet")).schema
+    step = (reversed_table.num_rows + 2) // 3
+    for i in range(3):
+        pq.write_table(reversed_table.slice(i * step, step), os.path.join(source, f"part-{i}.parquet"))
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(source)
+        ingest_landed_files(spark, stream, f"{out}/bronze", f"{out}/quarantine", f"{out}/checkpoint")
+    cols = ["path", "line_no", "file_id", "landed_at", "region", "service", "cluster_id", "date",
+            "demand_actual", "usage_units", "storage_tb"]
+    assert _rows(landed_rows(spark, f"{out}/bronze"), cols) == _rows(incremental_landing_ingest(spark, folder), cols)
