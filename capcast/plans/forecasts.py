@@ -33,9 +33,18 @@ def gold_daily(gold: DataFrame, service: str | None = None) -> DataFrame:
     return frame.where(is_service("service", service)) if service else frame
 
 
-def gold_monthly(gold: DataFrame, service: str = "storage") -> DataFrame:
-    """Monthly means of the target and features per cluster of one service."""
+def gold_monthly(gold: DataFrame, service: str = "storage", complete_only: bool = False) -> DataFrame:
+    """Monthly means of the target and features per cluster of one service.
+
+    A partial last month is rolled up like any other; with `complete_only`, a
+    trailing month that the series has not reached the end of is left out, so
+    it cannot become the test point.
+    """
     frame = gold_daily(gold, service)
+    if complete_only:
+        last = Window.partitionBy("cluster_id")
+        frame = (frame.withColumn("_series_end", F.max("usage_date").over(last))
+                 .where(F.last_day("usage_date") <= F.col("_series_end")).drop("_series_end"))
     return (frame.groupBy("cluster_id", F.trunc("usage_date", "month").alias("month"))
             .agg(F.avg("y").alias("y"), *[F.avg(c).alias(c) for c in FEATURES],
                  F.first("region").alias("region"), F.first("service").alias("service")))

@@ -4,6 +4,7 @@ import datetime as dt
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from capcast.functions.columns import canonical_text
 from capcast.models.baseline import moving_average_predictions
@@ -204,3 +205,15 @@ def test_runway_first_breach(spark):
     assert out[1].first_breach_date == D(2025, 1, 2) and out[1].breach_days == 1
     assert out[1].peak_utilization == pytest.approx(0.95)
     assert out[2].first_breach_date is None and out[2].breach_days == 0
+
+
+def test_monthly_frame_can_drop_an_unfinished_last_month(spark):
+    from capcast.plans.forecasts import gold_monthly
+    rows = [(1, D(2024, 1, 1) + dt.timedelta(days=i), "East", "Storage", 1.0, 1.0, float(i)) for i in range(45)]
+    gold = spark.createDataFrame(rows, "cluster_id long, usage_date date, region string, service string, "
+                                       "demand_actual double, usage_units double, storage_tb double")
+    for c in ("usage_lag_1", "usage_lag_7", "week_over_week_growth", "seasonality_factor", "cloud_demand_index",
+              "gdp_growth", "inflation", "competitor_price_index"):
+        gold = gold.withColumn(c, F.lit(0.0))
+    assert sorted(r.month for r in gold_monthly(gold).collect()) == [D(2024, 1, 1), D(2024, 2, 1)]
+    assert [r.month for r in gold_monthly(gold, complete_only=True).collect()] == [D(2024, 1, 1)]
