@@ -149,3 +149,22 @@ def test_landing_ingest_reports_earliest_delivery_in_any_order(spark, scratch_di
     cols = ["path", "line_no", "file_id", "landed_at", "region", "service", "cluster_id", "date",
             "demand_actual", "usage_units", "storage_tb"]
     assert _rows(landed_rows(spark, f"{out}/bronze"), cols) == _rows(incremental_landing_ingest(spark, folder), cols)
+
+
+def test_current_readings_merge_matches_latest_versions(spark, scratch_dir):
+    from capcast.plans.runs import current_snapshot
+    from capcast.plans.usage import meter_latest_readings
+    from capcast.streaming.current_tables import current_readings
+    folder = os.path.join(data_root(), "sf0.001")
+    source = os.path.join(scratch_dir, "meter_readings")
+    os.makedirs(source)
+    staged = os.path.join(scratch_dir, "staged")
+    os.makedirs(staged)
+    parts = _split_table(os.path.join(folder, "meter_readings.parquet"), staged, 2)
+    schema = spark.read.parquet(parts[0]).schema
+    table, ck = os.path.join(scratch_dir, "current"), os.path.join(scratch_dir, "ck")
+    for p in parts:
+        os.link(p, os.path.join(source, os.path.basename(p)))
+        current_readings(spark, spark.readStream.schema(schema).parquet(source), table, ck)
+    cols = ["reading_id", "ingested_at", "quantity", "region", "service"]
+    assert _rows(current_snapshot(spark, table), cols) == _rows(meter_latest_readings(spark, folder), cols)
