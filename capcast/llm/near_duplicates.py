@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from capcast.llm.components import components
 from capcast.llm.storage import stored
+from capcast.llm.task_arrays import summed_over_tasks
 from capcast.llm.words import find_words, mix, ragged, shingles, sums_by_text, text_slices
 from capcast.sources.tables import read_table
 
@@ -34,8 +35,6 @@ from capcast.sources.tables import read_table
 #: The counts only order n-grams; any order gives the same links.
 FREQUENCY_CELLS = 1 << 21
 _CELL_BITS = 21
-_CHUNKS = 32
-_LANE_TASKS = 64
 
 
 def _cell(hashes: np.ndarray) -> np.ndarray:
@@ -43,37 +42,16 @@ def _cell(hashes: np.ndarray) -> np.ndarray:
 
 
 def ngram_frequencies(docs: DataFrame, words: int) -> np.ndarray:
-    """Frequency class of each cell: 0 for the average or below, then one more per doubling.
-
-    Every task counts the n-grams of all its documents in one fixed array; the
-    arrays are summed in two steps, so no task meets more than a bounded number.
-    """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyspark import TaskContext
-
+    """Frequency class of each cell: 0 for the average or below, then one more per doubling."""
+    def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         cells = np.zeros(FREQUENCY_CELLS, np.int64)
         for part in text_slices(batches):
             found = find_words(part.column("text"))
             cells += np.bincount(_cell(shingles(found.hashes, found.first, words)[0]), minlength=FREQUENCY_CELLS)
-        if cells.any():
-            lane = TaskContext.get().partitionId() // _LANE_TASKS
-            parts = [np.minimum(c, 2**32 - 1).astype(np.uint32).tobytes() for c in np.split(cells, _CHUNKS)]
-            yield pa.RecordBatch.from_pydict({
-                "lane": pa.array([lane] * _CHUNKS, pa.int32()), "chunk": pa.array(range(_CHUNKS), pa.int32()),
-                "cells": pa.array(parts, pa.binary())})
-
-    def add(frame):
-        total = np.zeros(FREQUENCY_CELLS // _CHUNKS, np.int64)
-        for cells in frame["cells"]:
-            total += np.frombuffer(cells, np.uint32)
-        return frame.head(1).assign(cells=[np.minimum(total, 2**32 - 1).astype(np.uint32).tobytes()])
-
-    schema = "lane int, chunk int, cells binary"
-    counted = docs.select("text").mapInArrow(count, schema).groupBy("lane", "chunk").applyInPandas(add, schema)
-    totals = np.zeros((_CHUNKS, FREQUENCY_CELLS // _CHUNKS))
-    for row in counted.groupBy("chunk").applyInPandas(add, schema).collect():
-        totals[row["chunk"]] = np.frombuffer(row["cells"], np.uint32)
-    ratio = np.maximum(totals.ravel(), 1) / max(totals.mean(), 1)
+        return cells
+
+    totals = summed_over_tasks(docs.select("text"), count, FREQUENCY_CELLS)
+    ratio = totals / max(totals.mean(), 1)
     return np.clip(np.floor(np.log2(np.maximum(ratio, 1))), 0, 62).astype(np.uint8)
 
 
