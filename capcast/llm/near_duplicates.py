@@ -22,12 +22,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from capcast.llm.components import components
 from capcast.llm.storage import stored
-from capcast.llm.task_arrays import summed_over_tasks
+from capcast.llm.task_arrays import marked_cells, summed_over_tasks
 from capcast.llm.words import find_words, mix, ragged, shingles, sums_by_text, text_slices
 from capcast.sources.tables import read_table
 
@@ -35,6 +36,8 @@ from capcast.sources.tables import read_table
 #: The counts only order n-grams; any order gives the same links.
 FREQUENCY_CELLS = 1 << 21
 _CELL_BITS = 21
+#: Cells of the table that names the documents whose whole sets are needed.
+_WANTED_BITS = 22
 
 
 def _cell(hashes: np.ndarray) -> np.ndarray:
@@ -92,10 +95,17 @@ def _profiles(docs: DataFrame, words: int, percent: int, classes) -> DataFrame:
         profile, "doc_id long, n long, digest_a long, digest_b long, prefix_key long, prefix array<long>")
 
 
-def _sets(docs: DataFrame, words: int, classes) -> DataFrame:
-    """The whole n-gram set of every given document."""
+def _id_cells(batch: pa.RecordBatch) -> np.ndarray:
+    ids = pc.fill_null(batch.column("doc_id"), 0).to_numpy(zero_copy_only=False)
+    return (mix(ids.astype(np.int64).view(np.uint64)) >> np.uint64(64 - _WANTED_BITS)).astype(np.int64)
+
+
+def _sets(docs: DataFrame, words: int, classes, ids: DataFrame) -> DataFrame:
+    """The whole n-gram set of the documents with the given ids, and of few others."""
+    wanted = docs.sparkSession.sparkContext.broadcast(marked_cells(ids, _id_cells, _WANTED_BITS))
+
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
+        for part in text_slices(batch.filter(pa.array(wanted.value[_id_cells(batch)])) for batch in batches):
             keys, bounds, _ = _keys(part, words, classes.value)
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), _lists(keys, np.diff(bounds))], names=["id", "grams"])
 
@@ -109,8 +119,11 @@ def _possible(percent: int, n: str, at: str, m: str, at_other: str):
         f"100 * least({n}, {m}) >= {percent} * greatest({n}, {m})")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int, classes) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough."""
+    pairs = stored(pairs)
+    ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    sets = stored(_sets(docs, words, classes, ids))
     both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("grams").alias("x")), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("grams").alias("y")), "b"))
     shared = F.size(F.array_intersect("x", "y"))
@@ -142,21 +155,20 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     entries = (usable.join(groups.select(F.col("group").alias("doc_id")).distinct(), "doc_id", "left_semi")
                .select(F.col("doc_id").alias("group"), "n", F.posexplode("prefix").alias("at", "gram")))
-    opening = F.col("at") / F.col("n") + F.abs(F.xxhash64("group")) / F.lit(2.0**90)
-    centres = entries.groupBy("gram").agg(
-        F.count("*").alias("size"), F.min_by("group", opening).alias("centre"),
-        F.min_by("n", opening).alias("centre_n"), F.min_by("at", opening).alias("centre_at")).filter("size > 1")
-    shared = stored(entries.join(centres.drop("size"), "gram"))
+    # How early a group's prefix meets the n-gram, as one number that the aggregate can carry.
+    opening = F.floor(F.col("at").cast("long") * 2**20 / F.col("n"))
+    repeated = entries.groupBy("gram").agg(F.count("*").alias("size"), F.min(opening).alias("opening")).filter("size > 1")
+    shared = stored(entries.join(repeated.drop("size"), "gram"))
+    centres = shared.filter(F.col("opening") == opening).groupBy("gram").agg(
+        F.min("group").alias("centre"), F.min_by("n", "group").alias("centre_n"), F.min_by("at", "group").alias("centre_at"))
 
     members = distinct.join(groups.filter("members > 1"), ["prefix_key", "n"]).select("group", "id", "n")
     members = stored(members)
-    alive = shared.select(F.col("group").alias("doc_id")).union(members.select("id")).distinct()
-    sets = stored(_sets(docs.select("doc_id", "text").join(alive, "doc_id", "left_semi"), words, classes))
 
-    stars = (shared.filter("group <> centre").filter(_possible(percent, "n", "at", "centre_n", "centre_at"))
+    stars = (shared.join(centres, "gram").filter("group <> centre").filter(_possible(percent, "n", "at", "centre_n", "centre_at"))
              .select(F.col("group").alias("a"), F.col("centre").alias("b"))
              .union(members.filter("id <> group").select("id", "group")).distinct())
-    families = stored(components(_verified(stars, sets, percent)))
+    families = stored(components(_verified(stars, docs, words, percent, classes)))
 
     units = (shared.select("group").distinct().select("group", F.col("group").alias("id"))
              .union(members.select("group", "id")).distinct()
@@ -178,7 +190,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     rest = (open_pairs.join(units.withColumnRenamed("id", "a"), ["group", "family"])
             .join(units.select(F.col("group").alias("group2"), F.col("family").alias("family2"), F.col("id").alias("b")),
                   ["group2", "family2"]).select("a", "b").distinct())
-    links = _verified(rest, sets, percent).union(families.select("node", "component"))
+    links = _verified(rest, docs, words, percent, classes).union(families.select("node", "component"))
     found = components(links)
 
     named = distinct.join(found, F.col("id") == F.col("node"), "left").select(

@@ -47,3 +47,19 @@ def summed_over_tasks(docs: DataFrame, fill: Callable[[Iterator[pa.RecordBatch]]
     for row in lanes.groupBy("chunk").applyInPandas(add, schema).collect():
         result[row["chunk"]] = np.frombuffer(row["part"], dtype)
     return result.ravel()
+
+
+def marked_cells(keys: DataFrame, cells: Callable[[pa.RecordBatch], np.ndarray], bits: int) -> np.ndarray:
+    """Which of 2 ** ``bits`` cells the rows of ``keys`` fall into.
+
+    A table of fixed size that can go to every task: a row whose cell is not
+    marked is certainly not among ``keys``, so tasks can skip most other rows
+    without a join. Rows that share a cell by chance do no harm.
+    """
+    def fill(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        total = np.zeros(1 << bits, np.uint8)
+        for batch in batches:
+            total[cells(batch)] = 1
+        return total
+
+    return summed_over_tasks(keys, fill, 1 << bits, np.uint8) > 0
