@@ -27,15 +27,19 @@ from capcast.sources.tables import read_table
 SHARD_PIECES = 20_000
 _SOLID = np.ones(256, bool)
 _SOLID[list(b" \t\n\r")] = False
+_ASCII_LETTER = np.array([chr(b).isalpha() and b < 128 for b in range(256)])
+#: Punctuation that ends a word after an ASCII letter; a bar doesn't, as special tokens contain it.
+_ENDS_WORD = np.array([32 < b < 127 and not chr(b).isalnum() and b != 0x7C for b in range(256)])
 _CACHED_WORDS = 1 << 20
 
 
 class WordTokenizer:
     """Token ids of texts, word by word.
 
-    Works for tokenizers that never join characters across white space: each
-    distinct stretch between white space is encoded once and remembered. The
-    memory is emptied when it holds about a million stretches.
+    Works for tokenizers that never join characters across white space, nor a
+    letter and the punctuation after it: each distinct stretch between such
+    places is encoded once and remembered. The memory is emptied when it holds
+    about a million stretches.
     """
 
     def __init__(self, path: str):
@@ -52,10 +56,15 @@ class WordTokenizer:
         """All ids one after another, and where each text's begin (one more at the end)."""
         data, offsets = text_bytes(texts)
         starts, ends = runs(data, offsets, _SOLID)
+        cuts = np.flatnonzero(_ENDS_WORD[data[1:]] & _ASCII_LETTER[data[:-1]]) + 1
+        cuts = np.setdiff1d(cuts, offsets)
+        starts, ends = (np.sort(np.concatenate([x, cuts]), kind="stable") for x in (starts, ends))
         words, at, which = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
         if len(self._known) > _CACHED_WORDS:
             self._forget()
-        new = ~np.isin(words, self._known)
+        place = np.searchsorted(self._known, words)
+        new = np.append(self._known, np.uint64(0))[place] != words
+        new |= place == len(self._known)
         if new.any():
             encoded = self._tokenizer.encode_batch(
                 [data[starts[i]:ends[i]].tobytes().decode() for i in at[new]], add_special_tokens=False)
@@ -64,9 +73,8 @@ class WordTokenizer:
             self._start = np.concatenate([self._start, len(self._ids) + np.cumsum(length) - length])
             self._length = np.concatenate([self._length, length])
             self._ids = np.concatenate([self._ids, np.fromiter((i for x in ids for i in x), np.uint32, int(length.sum()))])
-            known, row = np.concatenate([self._known, words[new]]), np.concatenate([self._row, len(self._row) + np.arange(len(ids))])
-            order = np.argsort(known)
-            self._known, self._row = known[order], row[order]
+            self._row = np.insert(self._row, place[new], len(self._known) + np.arange(len(ids)))
+            self._known = np.insert(self._known, place[new], words[new])
         row = self._row[np.searchsorted(self._known, words)][which]
         length = self._length[row]
         total = np.concatenate([[0], np.cumsum(length)])
@@ -82,7 +90,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) ->
         if tokenizer not in _tokenizers:  # kept for later tasks of the same worker
             os.environ["TOKENIZERS_PARALLELISM"] = "false"
             _tokenizers[tokenizer] = WordTokenizer(tokenizer)
-        for part in text_slices(batches, limit=1 << 20):
+        for part in text_slices(batches):
             ids, bounds = _tokenizers[tokenizer].encode(part.column("text"))
             rows = []
             for row in range(part.num_rows):

@@ -8,8 +8,14 @@ from capcast.session import checkpoint_root
 
 
 def stored(df: DataFrame) -> DataFrame:
-    """Compute a table once and read it back from the cluster's shared checkpoint folder."""
+    """Compute a table once and read it back from the cluster's shared checkpoint folder.
+
+    Spark deletes the shuffle files of finished steps when the driver's JVM
+    collects garbage. A job of many short steps may never fill its heap, so this
+    asks for a collection before each step; else their files would pile up.
+    """
     context = df.sparkSession.sparkContext
+    context._jvm.System.gc()
     if not context.getCheckpointDir():
         context.setCheckpointDir(checkpoint_root(df.sparkSession))
     return df.checkpoint()
