@@ -23,12 +23,10 @@ def latest_version(df: DataFrame, keys: Sequence[str], order: Sequence[str] | st
     them may be returned. Columns keep their names, types and order.
     """
     order = [order] if isinstance(order, str) else list(order)
-    rest = [c for c in df.columns if c not in keys]
     rank = F.struct(*[F.col(c) for c in order]) if len(order) > 1 else F.col(order[0])
-    picked = (df.groupBy(*keys)
-              .agg(F.max_by(F.struct(*[F.col(c) for c in rest]), rank).alias("_v")))
-    return picked.select(*[F.col(k) for k in keys], *[F.col(f"_v.{c}").alias(c) for c in rest]) \
-                 .select(*df.columns)
+    # one aggregate per column, so that Catalyst drops those nobody reads, down to the scan
+    picked = [F.max_by(c, rank).alias(c) for c in df.columns if c not in keys]
+    return df.groupBy(*keys).agg(*picked).select(*df.columns) if picked else df.select(*keys).distinct()
 
 
 def distinct_versions(df: DataFrame, keys: Sequence[str]) -> DataFrame:

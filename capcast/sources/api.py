@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 BODY_SCHEMA = (
     "struct<subscription:long, region:string, service:string, cluster:long, window_start:string, "
-    "records:array<struct<ts:string, meter:string, quantity:string>>, page:int, next:string, "
-    "_corrupt:string>"
+    "records:array<struct<ts:string, meter:string, quantity:string>>, page:int, next:string>"
 )
 
 
@@ -19,13 +18,24 @@ def body_digest(col: str = "body") -> Column:
 
 
 def parsed_body(col: str = "body") -> Column:
-    return F.from_json(F.col(col), BODY_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
+    """The body's known fields; one of an unexpected type is null and costs no other."""
+    return F.from_json(F.col(col), BODY_SCHEMA, {"mode": "PERMISSIVE"})
+
+
+def is_json_object(col: str = "body") -> Column:
+    """Whether the text is one JSON object and nothing else.
+
+    The parser ignores text after a value. Such text can't fit into both a list
+    and an object around the body, so the body must also parse within either.
+    """
+    kind = F.schema_of_variant(F.try_parse_json(F.col(col)))
+    within = [F.try_parse_json(F.concat(F.lit(a), F.col(col), F.lit(b))).isNotNull() for a, b in (("[", "]"), ('{"body":', "}"))]
+    return F.coalesce(kind.startswith("OBJECT") & within[0] & within[1], F.lit(False))
 
 
 def with_validity(df: DataFrame) -> DataFrame:
     """Add `_j` (the parsed body) and `valid_json` (a well-formed JSON object)."""
-    parsed = df.withColumn("_j", parsed_body())
-    return parsed.withColumn("valid_json", F.col("_j").isNotNull() & F.col("_j._corrupt").isNull())
+    return df.withColumn("_j", parsed_body()).withColumn("valid_json", is_json_object())
 
 
 def first_fetch_per_body(responses: DataFrame) -> DataFrame:

@@ -31,11 +31,17 @@ def committed(spark: SparkSession, folder: str, before_batch: int | None = None)
     return df if before_batch is None else df.where(F.col("batch") < before_batch)
 
 
-def write_batch(df: DataFrame, folder: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
-    """Replace the output of one micro-batch (idempotent when the batch is replayed)."""
+FILES_PER_PARTITION = 8
+
+
+def write_batch(df: DataFrame, folder: str, batch_id: int, partition_by: tuple[str, ...] = (), spread_by: str = "") -> None:
+    """Replace the output of one micro-batch (idempotent when the batch is replayed).
+
+    A live batch falls almost whole into one partition value, so its rows are
+    dealt to `FILES_PER_PARTITION` tasks by a hash of the `spread_by` column.
+    """
     if partition_by:
-        # all rows of a partition value in one task: one file per value, not one per task and value
-        df = df.repartition(*partition_by)
+        df = df.repartition(*partition_by, F.pmod(F.xxhash64(spread_by), F.lit(FILES_PER_PARTITION)))
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from capcast.functions.columns import canonical_text, utc_date, utc_hour
 from capcast.operators.readings import latest_readings, quantity_sum
 from capcast.session import job_folder
+from capcast.sources.tables import read_table
 from capcast.streaming.common import committed, run_available, table_stream, write_batch
 
 LATENESS_HOURS = 48
@@ -43,14 +44,16 @@ def collect_on_time(spark: SparkSession, readings: DataFrame, root: str, checkpo
     """Run the stream: keep on-time versions, count late rows, refresh touched days' totals."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         tagged = _tag_windows(batch, lateness_hours)
-        write_batch(tagged.where("on_time").drop("on_time"), f"{root}/on_time", batch_id, ("window_day",))
+        write_batch(tagged.where("on_time").drop("on_time"), f"{root}/on_time", batch_id, ("window_day",), "reading_id")
         late = (tagged.where(~F.col("on_time")).groupBy("window_start")
                 .agg(F.count(F.lit(1)).alias("late_rows")))
         write_batch(late, f"{root}/late", batch_id)
         # one row per calendar day the batch touches: bounded by the days in the span, not by data volume
         touched = F.broadcast(tagged.where("on_time").select("window_day").distinct())
-        versions = committed(spark, f"{root}/on_time").join(touched, "window_day")
-        totals = hourly_totals(versions).repartition("window_day")
+        versions = committed(spark, f"{root}/on_time")
+        if versions is None:  # only late rows so far
+            return
+        totals = hourly_totals(versions.join(touched, "window_day")).repartition("window_day")
         (totals.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("window_day").parquet(f"{root}/totals"))
 
@@ -61,7 +64,11 @@ def late_tolerant_hourly_usage(spark: SparkSession, tables_dir: str) -> DataFram
     """Hourly usage per region and service from the stream of meter readings."""
     root = job_folder(spark, "late_tolerant_hourly_usage", tables_dir)
     collect_on_time(spark, table_stream(spark, tables_dir, "meter_readings"), root, f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/totals").select(*TOTAL_COLUMNS)
+    totals = committed(spark, f"{root}/totals")
+    if totals is None:
+        nothing = _tag_windows(read_table(spark, tables_dir, "meter_readings").limit(0), LATENESS_HOURS)
+        totals = hourly_totals(nothing.drop("on_time").withColumn("batch", F.lit(0)))
+    return totals.select(*TOTAL_COLUMNS)
 
 
 def late_rows_dropped(spark: SparkSession, tables_dir: str) -> DataFrame:

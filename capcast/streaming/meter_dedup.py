@@ -26,7 +26,7 @@ def dedup_readings(spark: SparkSession, readings: DataFrame, bronze: str, checkp
         if seen is not None:
             keys = ["reading_month", *VERSION]
             fresh = fresh.join(seen.select(*keys), keys, "left_anti")
-        write_batch(fresh, bronze, batch_id, ("reading_month",))
+        write_batch(fresh, bronze, batch_id, ("reading_month",), "reading_id")
 
     run_available(readings, handle, checkpoint)
 

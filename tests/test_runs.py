@@ -7,6 +7,8 @@ import os
 
 from pyspark.sql import functions as F
 
+import pytest
+
 from capcast.plans import landing
 from capcast.plans.runs import (current_snapshot, merge_latest, run_api_ingest, run_bronze_landing,
                                 run_end_to_end)
@@ -133,3 +135,34 @@ def test_end_to_end_resumes_after_a_stop(spark, scratch_dir, monkeypatch):
     manifest = {r.table_name: r.row_count for r in runs.run_end_to_end(spark, folder, scratch_dir).collect()}
     assert [os.path.getmtime(p) for p in bronze_files] == stamps            # finished stages were not redone
     assert manifest["comparison_daily_compute"] > 0 and manifest["forecast_storage"] > 0
+
+
+def test_a_completed_run_starts_afresh_on_changed_feeds(spark, scratch_dir, monkeypatch):
+    from capcast.plans import runs
+    from capcast.sources.layers import layer_write
+    folder, root = os.path.join(data_root(), "sf0.001"), os.path.join(scratch_dir, "run")
+    tables = os.path.join(scratch_dir, "tables")
+    published = lambda spark, gold, root: {n: layer_write(gold.limit(1), root, "published", n) for n in runs.MANIFEST[3:]}
+    monkeypatch.setattr(runs, "run_comparisons", published)   # model fits don't matter here
+    monkeypatch.setattr(runs, "run_forecasts", lambda *args: {})
+    counts = []
+    for share in (1.0, 0.5):
+        for name in runs.FEEDS.values():
+            feed = spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
+            feed = feed.where("day(usage_date) <= 15") if share < 1 and name == "demand_daily" else feed
+            feed.write.mode("overwrite").parquet(os.path.join(tables, f"{name}.parquet"))
+        manifest = {r.table_name: r.row_count for r in runs.run_end_to_end(spark, tables, root).collect()}
+        assert manifest["bronze_demand"] == spark.read.parquet(os.path.join(tables, "demand_daily.parquet")).count()
+        counts.append(manifest["gold"])
+    assert counts[1] < counts[0]
+
+
+@pytest.mark.parametrize("body, valid, cluster", [
+    ('{"cluster":"x","region":"a","records":[]}', True, None), ('{"cluster":5} ', True, 5), ('{"cluster":5} tail', False, None),
+    ("{'cluster':5}", False, None), ('{"x":NaN}', False, None), ("[1]", False, None), ('{"a":1},"b":2', False, None),
+    ('{"a":1},2', False, None), ('{"cluster":5', False, None), ("", False, None), (None, False, None)])
+def test_bodies_are_judged_by_json_rules(spark, body, valid, cluster):
+    row = with_validity(spark.createDataFrame([(body,)], "body string")).first()
+    assert row.valid_json is valid
+    if valid:
+        assert row._j.cluster == cluster

@@ -168,3 +168,23 @@ def test_current_readings_merge_matches_latest_versions(spark, scratch_dir):
         current_readings(spark, spark.readStream.schema(schema).parquet(source), table, ck)
     cols = ["reading_id", "ingested_at", "quantity", "region", "service"]
     assert _rows(current_snapshot(spark, table), cols) == _rows(meter_latest_readings(spark, folder), cols)
+
+
+def test_stream_that_starts_with_late_rows_only(spark, scratch_dir):
+    from capcast.streaming import hourly_usage
+    source = os.path.join(data_root(), "sf0.001", "meter_readings.parquet")
+    late = spark.read.parquet(source).limit(20).selectExpr("* except (ingested_at)", "reading_start + interval 9 days as ingested_at")
+    late.select(*spark.read.parquet(source).columns).write.parquet(os.path.join(scratch_dir, "meter_readings.parquet"))
+    assert hourly_usage.late_tolerant_hourly_usage(spark, scratch_dir).count() == 0
+    assert hourly_usage.late_rows_dropped(spark, scratch_dir).selectExpr("sum(late_rows)").first()[0] == 20
+
+
+def test_one_month_is_written_by_several_tasks(spark, scratch_dir):
+    import glob
+
+    from capcast.streaming.common import write_batch
+    rows = spark.range(5000).selectExpr("id as reading_id", "'2024-01' as month")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    write_batch(rows, os.path.join(scratch_dir, "out"), 0, ("month",), "reading_id")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(glob.glob(os.path.join(scratch_dir, "out", "batch=0", "month=2024-01", "*.parquet"))) > 1
