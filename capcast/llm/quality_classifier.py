@@ -184,10 +184,15 @@ def score_quality(docs: DataFrame, model: Model) -> DataFrame:
     return docs.select(*kept).mapInArrow(score, schema)
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts with a quality label."""
+def labelled_documents(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000) -> DataFrame:
+    """Texts with a quality label: about ``sample_rows`` of them, chosen by a hash of doc_id, or all if there are fewer.
+
+    The bound lets the sampled labels go to every task, so no text is shuffled.
+    """
     marks = labels.filter("quality is not null and doc_id is not null").select("doc_id", "quality").distinct()
-    return docs.filter("text is not null").select("doc_id", "text").join(marks, "doc_id")
+    share = min(1.0, sample_rows / max(marks.count(), 1))
+    sample = marks.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
+    return docs.filter("text is not null").select("doc_id", "text").join(F.broadcast(sample), "doc_id")
 
 
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:
@@ -197,6 +202,7 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     """
     docs = read_table(spark, tables, "documents")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
-    model = train_classifier(labelled_documents(docs, read_table(spark, tables, "labels")).filter(~held_out))
+    labels = read_table(spark, tables, "labels").filter(~held_out)
+    model = train_classifier(labelled_documents(docs, labels))
     return score_quality(docs.select("doc_id", "text"), model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
