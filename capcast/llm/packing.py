@@ -56,8 +56,9 @@ class WordTokenizer:
         """All ids one after another, and where each text's begin (one more at the end)."""
         data, offsets = text_bytes(texts)
         starts, ends = runs(data, offsets, _SOLID)
-        cuts = np.flatnonzero(_ENDS_WORD[data[1:]] & _ASCII_LETTER[data[:-1]]) + 1
-        cuts = np.setdiff1d(cuts, offsets)
+        inner = _ENDS_WORD[data[1:]] & _ASCII_LETTER[data[:-1]]
+        inner[offsets[(offsets > 0) & (offsets < len(data))] - 1] = False
+        cuts = np.flatnonzero(inner) + 1
         starts, ends = (np.sort(np.concatenate([x, cuts]), kind="stable") for x in (starts, ends))
         words, at, which = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
         if len(self._known) > _CACHED_WORDS:
@@ -66,7 +67,7 @@ class WordTokenizer:
         new = np.append(self._known, np.uint64(0))[place] != words
         new |= place == len(self._known)
         if new.any():
-            encoded = self._tokenizer.encode_batch(
+            encoded = self._tokenizer.encode_batch_fast(
                 [data[starts[i]:ends[i]].tobytes().decode() for i in at[new]], add_special_tokens=False)
             ids = [e.ids for e in encoded]
             length = np.fromiter(map(len, ids), np.int64, len(ids))
