@@ -64,6 +64,11 @@ def _monthly_additive(train_months: pd.Series, y: np.ndarray, future_months: pd.
                                       idx(future_months), future_months.dt.month.to_numpy(), **kw)
 
 
+def moving_average(rows: int) -> Model:
+    """The mean of the last `rows` values, repeated; none for shorter series."""
+    return Model(f"MA_{rows}", univariate=lambda y, h: np.full(h, y[-rows:].mean()) if len(y) >= rows else None)
+
+
 def auto_arima() -> Model:
     return Model("ARIMA", univariate=arima.auto_arima_forecast)
 
@@ -219,6 +224,44 @@ def replay_forecast(frame: DataFrame, keys: Sequence[str], model: Model, steps:
     return spread.groupBy(*group).applyInPandas(run, schema)
 
 
+def best_model_forecast(frame: DataFrame, keys: Sequence[str], models: Sequence[Model], horizon: int,
+                        date_col: str = "usage_date") -> DataFrame:
+    """Forecast each series with the univariate model that did best on its last `horizon` rows.
+
+    The model with the lowest MAPE there (ties by name) is fitted again on all
+    rows and forecasts the `horizon` days after the last date. A model that
+    fails in either fit is passed over. Without any scored model, `model`,
+    `backtest_mape` and `forecast` are null.
+    """
+    schema = StructType([*_key_fields(frame, keys), StructField("date", DateType()), StructField("model", StringType()),
+                         StructField("backtest_mape", DoubleType()), StructField("forecast", DoubleType())])
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(date_col, kind="stable")
+        y = pdf["y"].to_numpy(dtype=float)
+        h = min(horizon, len(y))
+        train, test = y[:-h], y[-h:]
+        scored = test != 0
+        errors = []
+        for m in models:
+            yhat = _safe(m.univariate, train, h) if len(train) and scored.any() else None
+            if yhat is not None:
+                errors.append((100 * np.mean(np.abs((test - yhat)[scored] / test[scored])), m.name, m))
+        name, mape, ahead = None, np.nan, np.nan
+        for error, candidate, m in sorted(errors, key=lambda e: e[:2]):
+            fitted = _safe(m.univariate, y, horizon)
+            if fitted is not None:
+                name, mape, ahead = candidate, error, fitted
+                break
+        last = pd.Timestamp(pdf[date_col].iloc[-1])
+        out = pd.DataFrame({k: [pdf[k].iloc[-1]] * horizon for k in keys})
+        out["date"] = [(last + pd.Timedelta(days=i)).date() for i in range(1, horizon + 1)]
+        return out.assign(model=name, backtest_mape=mape, forecast=ahead)
+
+    spread, group = spread_series(frame.select(*keys, date_col, "y"), keys)
+    return spread.groupBy(*group).applyInPandas(run, schema)
+
+
 def monthly_calendar_forecast(frame: DataFrame, keys: Sequence[str], model: Model, months: int,
                               carry: Sequence[str] = (), date_col: str = "month") -> DataFrame:
     """Fit a calendar model on all months of a series and forecast the next `months` month starts."""

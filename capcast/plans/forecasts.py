@@ -9,15 +9,18 @@ the published comparison does, so their scores are not like for like.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from capcast.functions.columns import is_service
 from capcast.models import grouped
-from capcast.models.baseline import moving_average_predictions
+from capcast.models.baseline import WINDOWS, moving_average_predictions
 from capcast.operators import gold as gold_ops
 from capcast.operators.capacity import capacity_in_force
 from capcast.operators.metrics import metric_exprs, mape_expr
+from capcast.operators.series import series_tail
 from capcast.plans.baselines import cluster_series, region_series
 from capcast.plans.reports import gold_frame
 from capcast.sources.tables import read_table
@@ -95,14 +98,10 @@ def compare_daily_storage(gold: DataFrame) -> DataFrame:
     return _mape_table(both, KEY)
 
 
-def monthly_storage_predictions(gold: DataFrame) -> DataFrame:
-    frame = gold_monthly(gold, "storage")
-    models = [grouped.auto_arima(), grouped.holt_trend(),
-              grouped.Model("Random_Forest", regressor=grouped._forest, params=dict(n_trees=300, depth=10, seed=42)),
-              grouped.Model("XGBoost", regressor=grouped._boosted,
-                            params=dict(rounds=300, depth=5, eta=0.05, subsample=1.0, colsample=1.0, seed=42)),
-              grouped.additive_trend_season()]
-    return grouped.backtest(frame, KEY, models, 1, date_col="month", features=FEATURES)
+def monthly_models() -> list[grouped.Model]:
+    """ARIMA, Holt's trend, both tree models and trend plus yearly season."""
+    return [grouped.auto_arima(), grouped.holt_trend(), grouped.random_forest(300, 10, 42),
+            grouped.boosted_trees(300, 5, 0.05, 1.0, 1.0, 42), grouped.additive_trend_season()]
 
 
 def monthly_storage_model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -111,9 +110,13 @@ def monthly_storage_model_comparison(spark: SparkSession, tables_dir: str) -> Da
 
 
 def compare_monthly_storage(gold: DataFrame) -> DataFrame:
-    pred = monthly_storage_predictions(gold)
+    return monthly_errors(grouped.backtest(gold_monthly(gold, "storage"), KEY, monthly_models(), 1, "month", FEATURES), KEY)
+
+
+def monthly_errors(pred: DataFrame, keys: list[str]) -> DataFrame:
+    """Actual, forecast and MAPE of each series' single test month."""
     mape = F.try_divide(100 * F.abs(F.col("y") - F.col("yhat")), F.when(F.col("y") != 0, F.abs(F.col("y"))))
-    return pred.select("cluster_id", "model", "month", F.col("y").alias("actual"),
+    return pred.select(*keys, "model", "month", F.col("y").alias("actual"),
                        F.col("yhat").alias("forecast"), mape.alias("mape"))
 
 
@@ -174,17 +177,23 @@ def tree_model_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scorecard(gold: DataFrame) -> DataFrame:
-    frame = gold_daily(gold, "compute")
-    pred = grouped.backtest(frame, KEY, [grouped.random_forest(300, 10, 42),
+    return tree_scores(gold_daily(gold, "compute"), KEY).drop("test_rows")
+
+
+def tree_scores(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Errors of forest and boosted trees over each series' last 30 rows, side by side.
+
+    Both models are fitted in one grouped map, and one aggregate scores them.
+    """
+    pred = grouped.backtest(rows, keys, [grouped.random_forest(300, 10, 42),
                                          grouped.boosted_trees(300, 6, 0.05, 0.9, 0.9, 42)],
                             DAILY_HORIZON, features=FEATURES)
-    m = metric_exprs(("mape", "rmse", "r2", "accuracy"))
     names = {"mape": "MAPE", "rmse": "RMSE", "r2": "R2", "accuracy": "Accuracy"}
-    aggs = []
-    for model, prefix in (("Random_Forest", "RF"), ("XGBoost", "XGB")):
-        only = pred.where(F.col("model") == model)
-        aggs.append(only.groupBy(*KEY).agg(*[v.alias(f"{prefix}_{names[k]}") for k, v in m.items()]))
-    return aggs[0].join(aggs[1], KEY, "full")
+    wide = pred.groupBy(*keys).pivot("model", ["Random_Forest", "XGBoost"]).agg(
+        *[v.alias(names[k]) for k, v in metric_exprs(tuple(names)).items()], F.count(F.lit(1)).cast("int").alias("rows"))
+    return wide.select(*keys, *[F.col(f"{model}_{n}").alias(f"{prefix}_{n}") for model, prefix in
+                                (("Random_Forest", "RF"), ("XGBoost", "XGB")) for n in names.values()],
+                       F.col("Random_Forest_rows").alias("test_rows"))
 
 
 def region_model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -216,6 +225,35 @@ def compute_forecast_30d(spark: SparkSession, tables_dir: str) -> DataFrame:
     return compute_forecast_frame(spark, tables_dir)
 
 
+def best_model_forecast_30d(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next 30 days of every cluster by the model, moving averages included, that
+    forecast its last 30 days best."""
+    models = [*[grouped.moving_average(n) for n in WINDOWS], *_daily_models(rf=False, boosted=False)]
+    return grouped.best_model_forecast(cluster_series(spark, tables_dir), KEY, models, DAILY_HORIZON)
+
+
+def published_forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How wrong the published compute forecast would have been at twelve month
+    ends (December 2023 to November 2024), beside a 7-day moving average."""
+    return backtest_published(gold_frame(spark, tables_dir), dt.date(2023, 12, 1), dt.date(2024, 11, 1))
+
+
+def backtest_published(gold: DataFrame, first_month: dt.date, last_month: dt.date) -> DataFrame:
+    """Repeat the published forecast at the end of each month, from the rows up to then, and score it."""
+    keys = ["cluster_id", "cutoff"]
+    rows = gold_daily(gold, "compute")
+    months = F.sequence(F.lit(first_month), F.lit(last_month), F.expr("interval 1 month"))
+    seen = rows.withColumn("cutoff", F.explode(F.transform(months, F.last_day))).where("usage_date <= cutoff")
+    forecast = grouped.replay_forecast(seen, keys, grouped.random_forest(300, 10, 42), DAILY_HORIZON, FEATURES)
+    baseline = series_tail(seen.select(*keys, "usage_date", "y"), keys, 7).groupBy(*keys).agg(
+        F.when(F.count(F.lit(1)) == 7, F.avg("y")).alias("mean_y"))
+    actual = rows.where("y <> 0").select("cluster_id", F.col("usage_date").alias("date"), "y")
+    error = lambda guess: 100 * F.avg(F.abs(F.col("y") - F.col(guess)) / F.abs("y"))
+    return (forecast.join(actual, ["cluster_id", "date"], "left").join(baseline, keys).groupBy(*keys)
+            .agg(error("yhat").alias("published_mape"), error("mean_y").alias("baseline_mape"),
+                 F.count("y").cast("int").alias("scored_days")))
+
+
 def storage_forecast_12m(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly storage per storage cluster for the 12 months after its history."""
     return forecast_storage(gold_frame(spark, tables_dir))

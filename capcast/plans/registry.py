@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from capcast.streaming import hourly_usage, landing_ingest, meter_dedup
-from capcast.plans import api, baselines, capacity, forecasts, landing, layers, reports, runs, series_views, usage
+from capcast.plans import api, baselines, capacity, forecasts, landing, layers, regional, reports, runs, series_views, usage
 
 QUERIES = {
     "moving_average_backtest": baselines.moving_average_backtest,
@@ -81,4 +81,12 @@ QUERIES = {
     "capacity_headroom_monthly": capacity.capacity_headroom_monthly,
     "compute_forecast_intervals": forecasts.compute_forecast_intervals,
     "late_rows_dropped": hourly_usage.late_rows_dropped,
+    "region_gold_build": regional.region_gold_build,
+    "region_compute_forecast_30d": regional.region_compute_forecast_30d,
+    "region_storage_forecast_12m": regional.region_storage_forecast_12m,
+    "region_monthly_storage_comparison": regional.region_monthly_storage_comparison,
+    "region_tree_scorecard": regional.region_tree_scorecard,
+    "best_model_forecast_30d": forecasts.best_model_forecast_30d,
+    "published_forecast_backtest": forecasts.published_forecast_backtest,
+    "landed_gold_build": landing.landed_gold_build,
 }
