@@ -23,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from capcast.llm.components import components
@@ -38,6 +38,8 @@ FREQUENCY_CELLS = 1 << 21
 _CELL_BITS = 21
 #: Cells of the table that names the documents whose whole sets are needed.
 _WANTED_BITS = 22
+#: Parts of a set whose sizes bound how much two sets can share.
+_PARTS = 128
 
 
 def _cell(hashes: np.ndarray) -> np.ndarray:
@@ -101,15 +103,19 @@ def _id_cells(batch: pa.RecordBatch) -> np.ndarray:
 
 
 def _sets(docs: DataFrame, words: int, classes, ids: DataFrame) -> DataFrame:
-    """The whole n-gram set of the documents with the given ids, and of few others."""
+    """The whole n-gram set of the documents with the given ids, and of few others, with the sizes of its parts."""
     wanted = docs.sparkSession.sparkContext.broadcast(marked_cells(ids, _id_cells, _WANTED_BITS))
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batch.filter(pa.array(wanted.value[_id_cells(batch)])) for batch in batches):
             keys, bounds, _ = _keys(part, words, classes.value)
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), _lists(keys, np.diff(bounds))], names=["id", "grams"])
+            n = np.diff(bounds)
+            parts = np.bincount(np.repeat(np.arange(len(n)), n) * _PARTS + keys % _PARTS, minlength=len(n) * _PARTS)
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id"), _lists(keys, n), _lists(parts.astype(np.int32), np.full(len(n), _PARTS))],
+                names=["id", "grams", "parts"])
 
-    return docs.select("doc_id", "text").mapInArrow(whole, "id long, grams array<long>")
+    return docs.select("doc_id", "text").mapInArrow(whole, "id long, grams array<long>, parts array<int>")
 
 
 def _possible(percent: int, n: str, at: str, m: str, at_other: str):
@@ -120,14 +126,26 @@ def _possible(percent: int, n: str, at: str, m: str, at_other: str):
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int, classes) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough."""
+    """The pairs (a, b) whose sets are similar enough.
+
+    Two sets share at most the sum of the smaller sizes of each part. That rules
+    out most pairs before whole sets are sent to them.
+    """
     pairs = stored(pairs)
     ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     sets = stored(_sets(docs, words, classes, ids))
-    both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("grams").alias("x")), "a")
-            .join(sets.select(F.col("id").alias("b"), F.col("grams").alias("y")), "b"))
-    shared = F.size(F.array_intersect("x", "y"))
-    return both.filter(shared * 100 >= percent * (F.size("x") + F.size("y") - shared)).select("a", "b")
+
+    def joined(pairs: DataFrame, column: str) -> DataFrame:
+        size = F.size("grams").alias
+        return (pairs.join(sets.select(F.col("id").alias("a"), F.col(column).alias("x"), size("n")), "a")
+                .join(sets.select(F.col("id").alias("b"), F.col(column).alias("y"), size("m")), "b"))
+
+    def similar(shared: Column) -> Column:
+        return shared * 100 >= percent * (F.col("n") + F.col("m") - shared)
+
+    most = F.aggregate(F.zip_with("x", "y", lambda p, q: F.least(p, q)), F.lit(0), lambda total, part: total + part)
+    possible = stored(joined(pairs, "parts").filter(similar(most)).select("a", "b"))
+    return joined(possible, "grams").filter(similar(F.size(F.array_intersect("x", "y")))).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
