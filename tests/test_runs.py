@@ -36,7 +36,10 @@ def test_bronze_landing_job_writes_three_feeds(spark, scratch_dir):
     written = run_bronze_landing(spark, folder, scratch_dir)
     assert set(written) == {"demand", "feature", "external"}
     demand = spark.read.parquet(written["demand"])
-    assert demand.count() == landing.bronze_landing(spark, folder).count()
+    # lines with the right number of fields are either landed or set aside for an unreadable value
+    unreadable = spark.read.parquet(os.path.join(scratch_dir, "quarantine", "demand")).where("reason <> 'field_count'")
+    assert demand.count() + unreadable.count() == landing.bronze_landing(spark, folder).count()
+    assert unreadable.join(demand, ["path", "line_no"]).count() == 0
     assert demand.where(F.col("path").isNull() | F.col("line_no").isNull()).count() == 0
 
 
