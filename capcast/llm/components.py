@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from capcast.llm.storage import stored
+from capcast.llm.storage import released, stored
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -40,4 +40,5 @@ def components(links: DataFrame) -> DataFrame:
             return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
                 links.select("b", "b")).distinct()
         seen = state
-        links = stored(_small_star(_large_star(links)))
+        before, links = links, stored(_small_star(_large_star(links)))
+        released(before)

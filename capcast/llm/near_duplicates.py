@@ -27,9 +27,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from capcast.llm.components import components
-from capcast.llm.storage import stored
+from capcast.llm.storage import released, stored
 from capcast.llm.task_arrays import marked_cells, summed_over_tasks
-from capcast.llm.words import find_words, mix, ragged, shingles, sums_by_text, text_slices
+from capcast.llm.words import find_words, mix, ngrams, ragged, shingles, sort_within, sums_by_text, text_slices
 from capcast.sources.tables import read_table
 
 #: N-gram frequencies are counted in so many cells, whatever the corpus size.
@@ -52,7 +52,7 @@ def ngram_frequencies(docs: DataFrame, words: int) -> np.ndarray:
         cells = np.zeros(FREQUENCY_CELLS, np.int64)
         for part in text_slices(batches):
             found = find_words(part.column("text"))
-            cells += np.bincount(_cell(shingles(found.hashes, found.first, words)[0]), minlength=FREQUENCY_CELLS)
+            cells += np.bincount(_cell(ngrams(found.hashes, found.first, words)[0]), minlength=FREQUENCY_CELLS)
         return cells
 
     totals = summed_over_tasks(docs.select("text"), count, FREQUENCY_CELLS)
@@ -66,7 +66,7 @@ def _keys(part: pa.RecordBatch, words: int, classes: np.ndarray) -> tuple[np.nda
     hashes, owner = shingles(found.hashes, found.first, words)
     bounds = np.searchsorted(owner, np.arange(part.num_rows + 1))
     keys = (classes[_cell(hashes)].astype(np.int64) << 57) | (hashes >> np.uint64(7)).astype(np.int64)
-    return keys[np.lexsort((keys, owner))], bounds, hashes
+    return sort_within(keys, bounds), bounds, hashes
 
 
 def _signed(values: np.ndarray) -> pa.Array:
@@ -112,10 +112,10 @@ def _sets(docs: DataFrame, words: int, classes, ids: DataFrame) -> DataFrame:
             n = np.diff(bounds)
             parts = np.bincount(np.repeat(np.arange(len(n)), n) * _PARTS + keys % _PARTS, minlength=len(n) * _PARTS)
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), _lists(keys, n), _lists(parts.astype(np.int32), np.full(len(n), _PARTS))],
-                names=["id", "grams", "parts"])
+                [part.column("doc_id"), pa.array(n), _lists(keys, n), _lists(parts.astype(np.int32), np.full(len(n), _PARTS))],
+                names=["id", "n", "grams", "parts"])
 
-    return docs.select("doc_id", "text").mapInArrow(whole, "id long, grams array<long>, parts array<int>")
+    return docs.select("doc_id", "text").mapInArrow(whole, "id long, n long, grams array<long>, parts array<int>")
 
 
 def _possible(percent: int, n: str, at: str, m: str, at_other: str):
@@ -126,26 +126,26 @@ def _possible(percent: int, n: str, at: str, m: str, at_other: str):
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int, classes) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough.
+    """The pairs (a, b), given as a stored table, whose sets are similar enough.
 
     Two sets share at most the sum of the smaller sizes of each part. That rules
     out most pairs before whole sets are sent to them.
     """
-    pairs = stored(pairs)
     ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     sets = stored(_sets(docs, words, classes, ids))
 
     def joined(pairs: DataFrame, column: str) -> DataFrame:
-        size = F.size("grams").alias
-        return (pairs.join(sets.select(F.col("id").alias("a"), F.col(column).alias("x"), size("n")), "a")
-                .join(sets.select(F.col("id").alias("b"), F.col(column).alias("y"), size("m")), "b"))
+        return (pairs.join(sets.select(F.col("id").alias("a"), F.col(column).alias("x"), "n"), "a")
+                .join(sets.select(F.col("id").alias("b"), F.col(column).alias("y"), F.col("n").alias("m")), "b"))
 
     def similar(shared: Column) -> Column:
         return shared * 100 >= percent * (F.col("n") + F.col("m") - shared)
 
     most = F.aggregate(F.zip_with("x", "y", lambda p, q: F.least(p, q)), F.lit(0), lambda total, part: total + part)
     possible = stored(joined(pairs, "parts").filter(similar(most)).select("a", "b"))
-    return joined(possible, "grams").filter(similar(F.size(F.array_intersect("x", "y")))).select("a", "b")
+    found = stored(joined(possible, "grams").filter(similar(F.size(F.array_intersect("x", "y")))).select("a", "b"))
+    released(pairs, sets, possible)
+    return found
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -164,6 +164,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     context = docs.sparkSession.sparkContext
     classes = context.broadcast(ngram_frequencies(docs, words))
     profiles = stored(_profiles(docs, words, percent, classes))
+    sizes = stored(profiles.select("doc_id", "n", "digest_a", "digest_b"))
 
     usable = profiles.filter("n > 0 and doc_id is not null")
     distinct = usable.groupBy("digest_a", "digest_b").agg(
@@ -177,6 +178,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     opening = F.floor(F.col("at").cast("long") * 2**20 / F.col("n"))
     repeated = entries.groupBy("gram").agg(F.count("*").alias("size"), F.min(opening).alias("opening")).filter("size > 1")
     shared = stored(entries.join(repeated.drop("size"), "gram"))
+    released(profiles)
     centres = shared.filter(F.col("opening") == opening).groupBy("gram").agg(
         F.min("group").alias("centre"), F.min_by("n", "group").alias("centre_n"), F.min_by("at", "group").alias("centre_at"))
 
@@ -186,7 +188,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     stars = (shared.join(centres, "gram").filter("group <> centre").filter(_possible(percent, "n", "at", "centre_n", "centre_at"))
              .select(F.col("group").alias("a"), F.col("centre").alias("b"))
              .union(members.filter("id <> group").select("id", "group")).distinct())
-    families = stored(components(_verified(stars, docs, words, percent, classes)))
+    families = stored(components(_verified(stored(stars), docs, words, percent, classes)))
 
     units = (shared.select("group").distinct().select("group", F.col("group").alias("id"))
              .union(members.select("group", "id")).distinct()
@@ -208,12 +210,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     rest = (open_pairs.join(units.withColumnRenamed("id", "a"), ["group", "family"])
             .join(units.select(F.col("group").alias("group2"), F.col("family").alias("family2"), F.col("id").alias("b")),
                   ["group2", "family2"]).select("a", "b").distinct())
+    rest = stored(rest)
+    released(shared, units, members, groups)
     links = _verified(rest, docs, words, percent, classes).union(families.select("node", "component"))
     found = components(links)
 
     named = distinct.join(found, F.col("id") == F.col("node"), "left").select(
         "digest_a", "digest_b", F.coalesce("component", "id").alias("component"))
-    return (profiles.select("doc_id", "n", "digest_a", "digest_b").join(named, ["digest_a", "digest_b"], "left")
+    return (sizes.join(named, ["digest_a", "digest_b"], "left")
             .select("doc_id", F.col("n").alias("n_shingles"),
                     F.when(F.col("n") > 0, F.when(F.col("doc_id").isNotNull(), F.col("component")))
                     .otherwise(F.col("doc_id")).alias("component_id")))

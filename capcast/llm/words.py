@@ -133,22 +133,32 @@ def ngrams(words: np.ndarray, first: np.ndarray, n: int) -> tuple[np.ndarray, np
     return hashes[place], place
 
 
+def sort_within(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The values with those of each text sorted, given where each text's values begin (one more at the end)."""
+    out = values.copy()
+    for text in np.flatnonzero(np.diff(bounds) > 1):
+        out[bounds[text]:bounds[text + 1]].sort()
+    return out
+
+
 def shingles(words: np.ndarray, first: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct n-word shingles per text as (hash, text index), sorted by text and hash.
 
     A text with fewer words, but not none, has its whole word sequence as one shingle.
     """
-    hashes, place = ngrams(words, first, n)
-    owner = np.searchsorted(first, place, side="right") - 1
-    for short in range(1, n):
-        texts = np.flatnonzero(np.diff(first) == short)
-        if len(texts):
-            whole = np.zeros(len(texts), np.uint64)
-            for i in range(short):
-                whole += words[first[texts] + i] * _WEIGHTS[i]
-            hashes, owner = np.concatenate([hashes, mix(whole, short)]), np.concatenate([owner, texts])
-    order = np.lexsort((hashes, owner))
-    hashes, owner = hashes[order], owner[order]
+    hashes, _ = ngrams(words, first, n)
+    counts = np.diff(first)
+    owner = np.repeat(np.arange(len(counts)), np.maximum(counts - n + 1, 0))
+    short = np.flatnonzero((counts > 0) & (counts < n))
+    if len(short):
+        whole = np.zeros(len(short), np.uint64)
+        for i in range(n - 1):
+            there = counts[short] > i
+            whole[there] += words[first[short[there]] + i] * _WEIGHTS[i]
+        at = np.searchsorted(owner, short)
+        hashes = np.insert(hashes, at, mix(whole + counts[short].astype(np.uint64)))
+        owner = np.insert(owner, at, short)
+    hashes = sort_within(hashes, np.searchsorted(owner, np.arange(len(counts) + 1)))
     new = np.ones(len(hashes), bool)
     new[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
     return hashes[new], owner[new]
