@@ -11,6 +11,7 @@ its own.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 4 << 20
-_BLOCK_WORDS = 1 << 17
+_BLOCK_WORDS = 1 << 14
 
 _bytes = np.arange(256)
 #: Bytes of words that white space (space, tab to carriage return) separates.
@@ -77,16 +78,27 @@ def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(int(lengths.sum())) + np.repeat(starts - before, lengths)
 
 
+@cache
+def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first 2 ** ``bits`` powers of an odd number, modulo 2 ** 64, and their inverses."""
+    base = int(_WEIGHTS[0])
+    return tuple(np.cumprod(np.full(1 << bits, x, np.uint64)) for x in (base, pow(base, -1, 1 << 64)))
+
+
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each non-empty span of bytes."""
+    """A 64-bit hash of each non-empty span of bytes; spans are in order and don't overlap.
+
+    The hash is a polynomial in the span's bytes, so running sums over a block give it for every span.
+    """
     out = np.empty(len(starts), np.uint64)
     for lo in range(0, len(starts), _BLOCK_WORDS):
-        start, length = starts[lo:lo + _BLOCK_WORDS], (ends - starts)[lo:lo + _BLOCK_WORDS]
-        first = np.cumsum(length) - length
-        place = np.arange(int(length.sum())) - np.repeat(first, length)
-        value = data[np.repeat(start, length) + place].astype(np.uint64) + np.uint64(1)
-        out[lo:lo + _BLOCK_WORDS] = np.add.reduceat(value * _WEIGHTS[place & 0xFFFF], first) + length.astype(np.uint64)
-    return mix(out)
+        start, end = starts[lo:lo + _BLOCK_WORDS], ends[lo:lo + _BLOCK_WORDS]
+        block = data[start[0]:end[-1]]
+        powers, inverses = _powers(max(17, len(block).bit_length()))
+        total = np.zeros(len(block) + 1, np.uint64)
+        np.cumsum((block.astype(np.uint64) + np.uint64(1)) * powers[:len(block)], out=total[1:])
+        out[lo:lo + _BLOCK_WORDS] = (total[end - start[0]] - total[start - start[0]]) * inverses[start - start[0]]
+    return mix(out + (ends - starts).astype(np.uint64))
 
 
 class Words(NamedTuple):
