@@ -2,8 +2,8 @@
 
 Pieces are dealt at random into shards of bounded size, each of which is packed
 by best fit and then improved by a local search: pieces are exchanged between
-underfull sequences, one for one or two for one, or moved, so long as that
-makes full sequences fuller, until some run empty. A second round packs the
+any underfull sequences, one for one or two for one, or moved, so long as that
+makes the fuller ones fuller still, until some run empty. A second round packs the
 sequences that stayed underfull, from all shards, once more.
 """
 
@@ -13,6 +13,7 @@ import os
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from heapq import heappop, heappush
 
 import numpy as np
 import pandas as pd
@@ -124,42 +125,101 @@ def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
     return bins
 
 
-def improve(bins: list[list[int]], lengths: list[int], capacity: int, passes: int = 3) -> list[list[int]]:
+class _OpenPieces:
+    """Pieces of underfull bins by length; ``least[n]`` is the fill of the emptiest such bin with a piece of length n."""
+
+    def __init__(self, bins: list[list[int]], lengths: list[int], fill: list[int], capacity: int):
+        self._bins, self._lengths, self._fill, self._capacity = bins, lengths, fill, capacity
+        self._home: dict[int, int] = {}
+        self._holders: list[list[tuple[int, int, int]]] = [[] for _ in range(capacity + 1)]
+        self._none = 3 * capacity
+        self.least = np.full(capacity + 1, self._none)
+        for b in range(len(bins)):
+            self.add(b)
+
+    def _refresh(self, b: int) -> None:
+        for size in {self._lengths[i] for i in self._bins[b]}:
+            heap = self._holders[size]
+            while heap and (self._home.get(heap[0][2]) != heap[0][1] or self._fill[heap[0][1]] != heap[0][0]):
+                heappop(heap)
+            self.least[size] = heap[0][0] if heap else self._none
+
+    def add(self, b: int) -> None:
+        if self._fill[b] < self._capacity:
+            for i in self._bins[b]:
+                self._home[i] = b
+                heappush(self._holders[self._lengths[i]], (self._fill[b], b, i))
+            self._refresh(b)
+
+    def remove(self, b: int) -> None:
+        for i in self._bins[b]:
+            self._home.pop(i, None)
+        self._refresh(b)
+
+    def emptiest(self, size: int) -> tuple[int, int]:
+        """The bin that ``least`` is about, and its piece."""
+        return self._holders[size][0][1:]
+
+
+def _replaceable(members: list[int], lengths: list[int]) -> dict[int, tuple[int, ...]]:
+    """No piece, each one and each two of a bin, by their total length; one choice per total."""
+    same: dict[int, list[int]] = {}
+    for i in members:
+        same.setdefault(lengths[i], []).append(i)
+    choices: dict[int, tuple[int, ...]] = {0: ()} | {size: (own[0],) for size, own in same.items()}
+    for size, own in same.items():
+        if len(own) > 1:
+            choices.setdefault(2 * size, (own[0], own[1]))
+        for other, theirs in same.items():
+            if other < size:
+                choices.setdefault(size + other, (own[0], theirs[0]))
+    return choices
+
+
+def _largest_gain(least: np.ndarray, totals: np.ndarray, fill: int, room: int) -> tuple[int, int] | None:
+    """The most that a bin can gain by one exchange that raises the squared fill, and the total length it gives back."""
+    width = 1  # mostly some piece fills the bin exactly
+    while room > 0:
+        gains = np.arange(room, max(0, room - width), -1)[:, None]
+        good = least[totals + gains] - gains < fill
+        if good.any():
+            row, column = divmod(int(good.argmax()), len(totals))
+            return int(gains[row, 0]), int(totals[column])
+        room -= width
+        width = max(64, 16_384 // len(totals))
+    return None
+
+
+def improve(bins: list[list[int]], lengths: list[int], capacity: int) -> list[list[int]]:
     """Empty underfull bins by moves and exchanges that raise the sum of squared fills.
 
-    Each pass takes bins from the emptiest up. A piece is moved into the bin it
-    fits best; else it replaces one smaller piece, or two, in a bin that this
-    makes fuller. Stops early when a pass empties no bin.
+    Each bin, from the fullest down, takes a piece of another bin, as it is or
+    for one or two smaller pieces of its own. All pieces of all underfull bins
+    are considered, and the one that leaves the least room is taken. Ends when
+    no move or exchange raises the sum any more.
     """
     fill = [sum(lengths[i] for i in b) for b in bins]
-    for _ in range(passes):
-        open_bins = sorted((b for b in range(len(bins)) if 0 < fill[b] < capacity), key=lambda b: fill[b])
-        before = sum(f > 0 for f in fill)
-        for giver in open_bins[:max(1, len(open_bins) // 4)]:
-            takers = [b for b in open_bins[-200:] if b != giver and 0 < fill[b] < capacity and fill[b] >= fill[giver]]
-            for piece in sorted(bins[giver], key=lambda i: -lengths[i]):
-                size, best = lengths[piece], None
-                for b in takers:
-                    room = capacity - fill[b]
-                    if size <= room:
-                        options = [()]
-                    else:
-                        smaller = [i for i in bins[b] if size - room <= lengths[i] < size]
-                        pairs = [(i, j) for k, i in enumerate(bins[b][:12]) for j in bins[b][k + 1:12]
-                                 if size - room <= lengths[i] + lengths[j] < size]
-                        options = [(i,) for i in smaller] + pairs
-                    for back in options:
-                        gain = size - sum(lengths[i] for i in back)
-                        if best is None or fill[b] + gain > best[0]:
-                            best = (fill[b] + gain, b, back, gain)
-                if best:
-                    _, b, back, gain = best
-                    bins[giver] = [i for i in bins[giver] if i != piece] + list(back)
-                    bins[b] = [i for i in bins[b] if i not in back] + [piece]
-                    fill[b] += gain
-                    fill[giver] -= gain
-        if sum(f > 0 for f in fill) == before:
-            break
+    pieces = _OpenPieces(bins, lengths, fill, capacity)
+    changed = True
+    while changed:
+        changed = False
+        for b in sorted((b for b in range(len(bins)) if 0 < fill[b] < capacity), key=lambda b: -fill[b]):
+            pieces.remove(b)
+            while 0 < fill[b] < capacity:
+                back = _replaceable(bins[b], lengths)
+                found = _largest_gain(pieces.least, np.fromiter(back, np.int64, len(back)), fill[b], capacity - fill[b])
+                if found is None:
+                    break
+                gain, total = found
+                giver, piece = pieces.emptiest(total + gain)
+                pieces.remove(giver)
+                bins[giver] = [i for i in bins[giver] if i != piece] + list(back[total])
+                bins[b] = [i for i in bins[b] if i not in back[total]] + [piece]
+                fill[b] += gain
+                fill[giver] -= gain
+                pieces.add(giver)
+                changed = True
+            pieces.add(b)
     return [b for b in bins if b]
 
 

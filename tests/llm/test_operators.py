@@ -1,6 +1,7 @@
 """Each operator against a plain-Python version, on small rows that include odd ones."""
 
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -196,6 +197,26 @@ def test_local_search_keeps_every_piece():
     assert all(sum(lengths[i] for i in b) <= 100 for b in better) and len(better) <= len(first)
 
 
+def test_local_search_reaches_all_open_bins():
+    draw = random.Random(1)
+    lengths = [draw.randint(900, 1700) for _ in range(20_000)]
+    better = improve(best_fit(lengths, 4096), lengths, 4096)
+    assert sorted(i for b in better for i in b) == list(range(20_000))
+    assert max(sum(lengths[i] for i in b) for b in better) <= 4096
+    assert len(better) < 1.01 * sum(lengths) / 4096
+
+
+def test_local_search_ends_where_no_exchange_helps():
+    draw = random.Random(2)
+    lengths = [draw.randint(22, 42) for _ in range(150)]
+    bins = [[lengths[i] for i in b] for b in improve(best_fit(lengths, 100), lengths, 100)]
+    for taker, giver in itertools.permutations(bins, 2):
+        for back in itertools.chain([()], itertools.combinations(taker, 1), itertools.combinations(taker, 2)):
+            for piece in giver:
+                gain = piece - sum(back)
+                assert gain <= 0 or sum(taker) + gain > 100 or sum(taker) + gain <= sum(giver)
+
+
 def test_language_and_quality_on_held_out_documents(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
