@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from capcast.llm.words import runs, text_bytes, text_slices
+from capcast.llm.words import ragged, runs, text_bytes, text_slices
 from capcast.sources.tables import read_table
 
 ASSIGN = re.compile(r"""((?:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
@@ -36,8 +36,6 @@ STATES = 63
 _STATE = np.full(256, 62, np.uint8)
 for _i, _c in enumerate(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"):
     _STATE[_c] = _i
-_DIGIT = np.zeros(256, bool)
-_DIGIT[list(b"0123456789")] = True
 _IN_TOKEN = _STATE < 62
 _IN_TOKEN[list(b"+/_=-")] = True
 
@@ -55,6 +53,27 @@ def _transitions(data: np.ndarray) -> np.ndarray:
     return np.bincount(state[:-1] * STATES + state[1:], minlength=STATES * STATES)
 
 
+def _as_identifiers(ordinary: np.ndarray) -> np.ndarray:
+    """Transition probabilities of identifiers: the letters of ordinary words in either case, one word right after another."""
+    letter = np.concatenate([np.arange(26), np.arange(26), np.full(STATES - 52, 26)])
+    follows = np.zeros((27, 26))
+    np.add.at(follows, (letter[:, None], letter[:52]), ordinary[:, :52])
+    follows /= follows.sum(axis=1, keepdims=True)
+    follows = 7 / 8 * follows + 1 / 8 * follows[26]
+    either_case = np.tile(follows[letter], 2) / 2
+    return np.hstack([0.8 * either_case, np.full((STATES, 10), 0.005), np.full((STATES, 1), 0.15)])
+
+
+def transition_ratios(totals: np.ndarray) -> np.ndarray:
+    """Log-likelihood ratios from the transitions counted in ordinary text and in random strings.
+
+    A tenth of the ordinary model is that of identifiers, so that joined or
+    capitalised words don't look random where the corpus holds little code.
+    """
+    ordinary, random = totals / totals.sum(axis=2, keepdims=True)
+    return np.log2(random) - np.log2(0.9 * ordinary + 0.1 * _as_identifiers(totals[0]))
+
+
 def train_randomness(docs: DataFrame) -> np.ndarray:
     """Log-likelihood ratio, in bits, of each character transition under the two models.
 
@@ -79,9 +98,7 @@ def train_randomness(docs: DataFrame) -> np.ndarray:
     for model, pair, n in counted.groupBy("model", "pair").agg(F.sum("n")).collect():
         totals[model, pair] += n
     totals[0] = np.maximum(totals[0] - (totals[1] - 1), 1)
-    totals = totals.reshape(2, STATES, STATES)
-    likely = np.log2(totals / totals.sum(axis=2, keepdims=True))
-    return likely[1] - likely[0]
+    return transition_ratios(totals.reshape(2, STATES, STATES))
 
 
 def randomness(token: str, ratios: np.ndarray) -> float:
@@ -90,12 +107,13 @@ def randomness(token: str, ratios: np.ndarray) -> float:
     return float(ratios[state[:-1], state[1:]].sum())
 
 
-def secret_scan(docs: DataFrame, min_length: int = 16, min_bits: float = 20.0) -> DataFrame:
+def secret_scan(docs: DataFrame, min_length: int = 12, min_bits: float = 15.0) -> DataFrame:
     """Secrets of every document.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Tokens of
-    ``min_length`` characters or more that hold a digit and score ``min_bits``
-    are added as kind ``random`` unless they overlap a secret of known shape.
+    ``min_length`` characters or more that score ``min_bits`` are added as kind
+    ``random`` unless they overlap a secret of known shape. With the given
+    limits, more than nine in ten random strings of 12 characters are found.
 
     Returns, per row: doc_id, n_assign, n_access, n_hex, base_sha256 (digest of
     the known spans as kind:start:end, comma-joined, in order of start) and
@@ -115,8 +133,10 @@ def secret_scan(docs: DataFrame, min_length: int = 16, min_bits: float = 20.0) -
             starts, ends = runs(data, offsets, _IN_TOKEN)
             long = ends - starts >= min_length
             starts, ends = starts[long], ends[long]
-            digits = np.concatenate([[0], np.cumsum(_DIGIT[data])])
-            starts = starts[digits[ends] > digits[starts]]
+            at = ragged(starts, ends - starts - 1)
+            bits = np.concatenate([[0], np.cumsum(ratios.value[_STATE[data[at]], _STATE[data[at + 1]]])])
+            bounds = np.concatenate([[0], np.cumsum(ends - starts - 1)])
+            starts = starts[np.diff(bits[bounds]) > min_bits - 0.01]  # running sums are rounded; each token is scored again
             look = pc.fill_null(pc.match_substring_regex(texts, _MAY_HOLD), False).to_numpy(zero_copy_only=False).copy()
             look[np.searchsorted(offsets, starts, side="right") - 1] = True
             counts = np.zeros((3, part.num_rows), np.int64)
@@ -128,7 +148,7 @@ def secret_scan(docs: DataFrame, min_length: int = 16, min_bits: float = 20.0) -
                     counts[kind, row] = sum(s[1] == kind for s in known)
                 digest[row] = hashlib.sha256(written(known).encode()).hexdigest()
                 added = [(m.start(), 3, m.end()) for m in _TOKEN.finditer(text)
-                         if m.end() - m.start() >= min_length and re.search("[0-9]", m.group())
+                         if m.end() - m.start() >= min_length
                          and not any(s[0] < m.end() and m.start() < s[2] for s in known)
                          and randomness(m.group(), ratios.value) >= min_bits]
                 spans[row] = written(known + added)

@@ -149,7 +149,8 @@ def test_license_templates(spark):
 def test_secrets(spark):
     # made-up credentials
     rows = [(0, "ü api-key: x API_KEY = 'abc123' token=ab"), (1, "AKIA" + "A1" * 8 + " " + "0a" * 12), (2, None), (3, ""),
-            (4, "see qX7vB2mK9zR4tW8pL3nY6c here"), (5, "an ordinary paragraph about internationalization1 of words. " * 60)]
+            (4, "see qX7vB2mK9zR4tW8pL3nY6c here"), (5, "an ordinary paragraph about internationalization1 of words. " * 60),
+            (6, "see qXvBmKzRtWpLnYcGhJdF here"), (7, "see xK9vQ2mZ7bTq here"), (8, "the internationalization ofOrdinaryParagraphs")]
     ordinary = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "documents.parquet"))
     docs = spark.createDataFrame(rows, "doc_id long, text string").union(ordinary.selectExpr("-1 - doc_id", "text"))
     found = {r.doc_id: r for r in secret_scan(docs).collect()}
@@ -157,6 +158,7 @@ def test_secrets(spark):
     assert found[1].spans == "access:0:20,hex:21:45"
     assert found[1].base_sha256 == hashlib.sha256(found[1].spans.encode()).hexdigest()
     assert found[2].spans == found[3].spans == found[5].spans == ""
+    assert found[6].spans == "random:4:24" and found[7].spans == "random:4:16" and found[8].spans == ""
     assert found[4].spans == "random:4:26" and found[4].base_sha256 == hashlib.sha256(b"").hexdigest()
 
 
