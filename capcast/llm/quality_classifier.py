@@ -135,15 +135,17 @@ def fit_network(x: np.ndarray, y: np.ndarray, hidden: int = 32, epochs: int = 60
     return tuple(weights), float(grid[int(np.argmin(loss))])
 
 
-def train_classifier(labelled: DataFrame, sample_rows: int = 20_000) -> Model:
+def train_classifier(labelled: DataFrame, docs: DataFrame | None = None, sample_rows: int = 20_000) -> Model:
     """Learn from rows with ``text`` and ``quality`` (1 good, 0 bad).
 
-    About ``sample_rows`` rows are used, or all if there are fewer, chosen by a
-    hash of the text. Without any row the model scores every text 0.5.
+    Word vectors need no labels and come from the ``text`` of all ``docs``, or
+    of all labelled rows if ``docs`` is not given. For the network, about
+    ``sample_rows`` rows are used, or all if there are fewer, chosen by a hash
+    of the text. Without any labelled row the model scores every text 0.5.
     """
     rows = labelled.count()
     sample = labelled.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < 1_000_000 * min(1.0, sample_rows / max(rows, 1)))
-    vectors = train_vectors(sample)
+    vectors = train_vectors(labelled if docs is None else docs)
     shared = sample.sparkSession.sparkContext.broadcast(vectors)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,6 +205,6 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     docs = read_table(spark, tables, "documents")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
     labels = read_table(spark, tables, "labels").filter(~held_out)
-    model = train_classifier(labelled_documents(docs, labels))
+    model = train_classifier(labelled_documents(docs, labels), docs)
     return score_quality(docs.select("doc_id", "text"), model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))

@@ -25,7 +25,7 @@ LEAST_QUALITY = 0.3
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents that the quality classifier, learned from the labelled ones, rejects."""
-    model = train_classifier(labelled_documents(docs, read_table(spark, tables, "labels")))
+    model = train_classifier(labelled_documents(docs, read_table(spark, tables, "labels")), docs)
     return score_quality(docs, model).filter(F.col("score") >= LEAST_QUALITY).select(docs.columns)
 
 

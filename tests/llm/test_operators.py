@@ -20,7 +20,7 @@ from capcast.llm.license_scan import compile_template, follow, license_scan
 from capcast.llm.line_dedup import dedup_lines, repeated_lines
 from capcast.llm.near_duplicates import near_duplicates
 from capcast.llm.packing import best_fit, improve, pack_documents
-from capcast.llm.quality_classifier import score_quality, train_classifier
+from capcast.llm.quality_classifier import VECTOR_SIZE, pooled, score_quality, train_classifier
 from capcast.llm.quality_rules import quality_rules
 from capcast.llm.secret_scan import secret_scan
 from capcast.llm.words import ALPHANUMERIC as ALPHANUMERIC_BYTES
@@ -235,6 +235,13 @@ def test_language_and_quality_on_held_out_documents(spark):
     assert (good[:, None] > bad[None]).mean() > 0.9
 
 
+def test_word_vectors_come_from_all_documents(spark):
+    labelled = spark.createDataFrame([("plain words of a text", 1), ("buy buy buy", 0)], "text string, quality int")
+    docs = labelled.select("text").union(spark.createDataFrame([("a quokka sleeps",)], "text string"))
+    vector = pooled(pa.array(["quokka"]), train_classifier(labelled, docs).vectors)[0, :VECTOR_SIZE]
+    assert vector.any() and not pooled(pa.array(["quokka"]), train_classifier(labelled).vectors)[0, :VECTOR_SIZE].any()
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     languages, table = train_filters(none)
