@@ -17,6 +17,7 @@ from capcast.llm.chat_format import conversation_digests, format_conversations,
 from capcast.llm.decontamination import contamination
 from capcast.llm.language_id import identify_languages, train_filters
 from capcast.llm.license_scan import compile_template, follow, license_scan
+from capcast.llm.license_templates import TEMPLATES
 from capcast.llm.line_dedup import dedup_lines, repeated_lines
 from capcast.llm.near_duplicates import near_duplicates
 from capcast.llm.packing import best_fit, improve, pack_documents
@@ -242,6 +243,13 @@ def test_word_vectors_come_from_all_documents(spark):
     assert vector.any() and not pooled(pa.array(["quokka"]), train_classifier(labelled).vectors)[0, :VECTOR_SIZE].any()
 
 
+def test_licence_texts_match_to_their_end(spark):
+    wording = re.sub(r"[\[\]]|\{\d+\}", " ", TEMPLATES["mit"][0])
+    added = wording.replace("following conditions:", "following conditions: The Software shall not be used for profit.")
+    found = license_scan(spark.createDataFrame([(0, wording), (1, added)], "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [(r.labels, r.score == 1) for r in found] == [("mit", True), ("", False)]
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     languages, table = train_filters(none)
