@@ -17,6 +17,7 @@ from capcast.llm.line_dedup import dedup_lines
 from capcast.llm.near_duplicates import near_duplicates
 from capcast.llm.packing import pack_documents
 from capcast.llm.quality_classifier import labelled_documents, score_quality, train_classifier
+from capcast.llm.storage import stored
 from capcast.session import checkpoint_root
 from capcast.sources.tables import read_table
 
@@ -38,10 +39,22 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, tables: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep the first document of each group of near-duplicates; rows without a doc_id stay."""
-    later = near_duplicates(docs).filter("component_id <> doc_id").select("doc_id").distinct()
-    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
-    first = docs.filter("doc_id is not null").join(later, "doc_id", "left_anti").withColumn("_copy", copy).filter("_copy = 1")
+    """Keep the first document of each group of near-duplicates; rows without a doc_id stay.
+
+    Different texts with the same doc_id count as documents of their own. All
+    but one of them get a key above other ids, which is used only here, so they
+    come after other documents of their group.
+    """
+    digest = F.xxhash64("text")
+    shared = stored(docs.filter("doc_id is not null").groupBy("doc_id").agg(F.min(digest).alias("_least"), F.max(digest).alias("_most"))
+                    .filter("_least <> _most").select("doc_id", "_least"))
+    own = F.xxhash64("doc_id", "text").bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
+    keyed = docs.filter("doc_id is not null").join(shared, "doc_id", "left").withColumn(
+        "_key", F.when(digest != F.col("_least"), own).otherwise(F.col("doc_id").cast("long")))
+    later = near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text")).filter("component_id <> doc_id").select(
+        F.col("doc_id").alias("_key")).distinct()
+    copy = F.row_number().over(Window.partitionBy("_key").orderBy("_key"))
+    first = keyed.join(later, "_key", "left_anti").withColumn("_copy", copy).filter("_copy = 1")
     return first.select(docs.columns).union(docs.filter("doc_id is null"))
 
 

@@ -26,6 +26,7 @@ from capcast.llm.quality_rules import quality_rules
 from capcast.llm.secret_scan import secret_scan
 from capcast.llm.words import ALPHANUMERIC as ALPHANUMERIC_BYTES
 from capcast.llm.words import find_words
+from corpus_pipeline import keep_one_of_each_group
 
 LOWER = {i: i + 32 for i in range(65, 91)}
 SPACED, ALPHANUMERIC = re.compile(r"[^\x20\x09-\x0D]+"), re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -243,6 +244,14 @@ def test_word_vectors_come_from_all_documents(spark):
     assert vector.any() and not pooled(pa.array(["quokka"]), train_classifier(labelled).vectors)[0, :VECTOR_SIZE].any()
 
 
+def test_texts_that_share_an_id_are_documents_of_their_own(spark):
+    one, two, three = (" ".join(f"{w}{i}" for i in range(30)) for w in ("river", "stone", "lamp"))
+    rows = [(0, three), (1, one), (1, two), (1, one), (1, three), (2, two), (3, None), (None, one)]
+    kept = keep_one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(str(r.text) for r in kept) == sorted(map(str, (one, one, two, three, None)))
+    assert {(0, three), (1, one), (3, None), (None, one)} < set(map(tuple, kept))
+
+
 def test_licence_texts_match_to_their_end(spark):
     wording = re.sub(r"[\[\]]|\{\d+\}", " ", TEMPLATES["mit"][0])
     added = wording.replace("following conditions:", "following conditions: The Software shall not be used for profit.")
