@@ -11,8 +11,8 @@ remembers the stretches that it has aligned.
 from __future__ import annotations
 
 import os
-from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -42,21 +42,22 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
-def align(a: list[int], b: list[int], a_bytes: list[bytes], b_bytes: list[bytes]) -> tuple[list[str], Counter]:
-    """Smallest groups of tokens that cover the same bytes, written a,a|b,b, and how often each pair (a, b) overlaps."""
-    groups, links, i, j, first_i, first_j = [], Counter(), 0, 0, 0, 0
-    end_a, end_b = len(a_bytes[a[0]]), len(b_bytes[b[0]])
-    while True:
-        links[a[i], b[j]] += 1
-        step_a, step_b = end_a <= end_b, end_b <= end_a
-        i, j = i + step_a, j + step_b
-        if step_a and step_b:
-            groups.append(f"{','.join(map(str, a[first_i:i]))}|{','.join(map(str, b[first_j:j]))}")
-            if i == len(a):
-                return groups, links
-            first_i, first_j = i, j
-        end_a += len(a_bytes[a[i]]) if step_a else 0
-        end_b += len(b_bytes[b[j]]) if step_b else 0
+def joined(tokens: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """All tokens' bytes one after another, and where each begins (one more at the end)."""
+    return np.frombuffer(b"".join(tokens), np.uint8), np.cumsum([0, *map(len, tokens)])
+
+
+class Vocabulary:
+    """Bytes and decimal digits of each token of a tokenizer."""
+
+    def __init__(self, tokens: list[bytes]):
+        self._bytes, self._start = joined(tokens)
+        self.length = np.diff(self._start)
+        self.digits = np.array([str(i).encode() for i in range(len(tokens))]).view(np.uint8).reshape(len(tokens), -1)
+
+    def spell(self, ids: np.ndarray) -> np.ndarray:
+        """The bytes that tokens stand for, one after another."""
+        return self._bytes[ragged(self._start[ids], self.length[ids])]
 
 
 class Aligner:
@@ -74,36 +75,56 @@ class Aligner:
         self._a.encode_special_tokens = True
         self._b = SentencePieceProcessor(model_file=pieces)
         alphabet = byte_alphabet()
-        self._a_bytes = [bytes(alphabet.get(c, 0) for c in self._a.id_to_token(i) or "") for i in range(self._a.get_vocab_size())]
-        self._b_bytes = [bytes([int(p[3:5], 16)]) if self._b.is_byte(i) else p.replace("▁", " ").encode()
-                         for i, p in enumerate(self._b.id_to_piece(list(range(self._b.get_piece_size()))))]
+        self._a_tokens = Vocabulary([bytes(alphabet.get(c, 0) for c in self._a.id_to_token(i) or "") for i in range(self._a.get_vocab_size())])
+        self._b_tokens = Vocabulary([bytes([int(p[3:5], 16)]) if self._b.is_byte(i) else p.replace("▁", " ").encode()
+                                     for i, p in enumerate(self._b.id_to_piece(list(range(self._b.get_piece_size()))))])
         self._forget()
 
     def _forget(self) -> None:
         self._row: dict[int, int] = {}
         self._groups: list[str] = []
-        #: Per stretch: tokens of both, groups, links, whether the tokens don't give the text back, first pair, pairs.
-        self._counts = np.zeros((0, 7), np.int64)
-        self._pairs, self._times = np.zeros(0, np.int64), np.zeros(0, np.int64)
-
-    def _learn(self, keys: list[int], stretches: list[str]) -> None:
-        counts, pairs, times = [], [], []
-        for text, a, b in zip(stretches, self._a.encode_batch_fast(stretches, add_special_tokens=False),
-                              self._b.encode([s[1:] for s in stretches], num_threads=1)):
-            a, b = a.ids, b or [self._b.piece_to_id("▁")]
-            whole = text.encode()
-            if b"".join(self._a_bytes[i] for i in a) != whole or b"".join(self._b_bytes[i] for i in b) != whole:
-                groups, links = [], {}
-            else:
-                groups, links = align(a, b, self._a_bytes, self._b_bytes)
-            counts.append((len(a), len(b), len(groups), sum(links.values()), not groups, len(self._pairs) + len(pairs), len(links)))
-            pairs += [x << 32 | y for x, y in links]
-            times += links.values()
-            self._groups.append(";".join(groups))
-        self._row.update(zip(keys, range(len(self._row), len(self._row) + len(keys))))
-        self._counts = np.concatenate([self._counts, np.array(counts, np.int64)])
-        self._pairs = np.concatenate([self._pairs, np.array(pairs, np.int64)])
-        self._times = np.concatenate([self._times, np.array(times, np.int64)])
+        #: Per stretch: tokens of both, groups, links, whether the tokens don't give the text back, and its first pair.
+        self._counts = np.zeros((0, 6), np.int64)
+        self._pairs = np.zeros(0, np.int64)
+
+    def _learn(self, keys: np.ndarray, stretches: list[str]) -> None:
+        """Tokenize and align new stretches, all at once; ``keys`` are the hashes of their bytes."""
+        a_lists = [e.ids for e in self._a.encode_batch_fast(stretches, add_special_tokens=False)]
+        space = [self._b.piece_to_id("▁")]  # the stretch of a single space
+        b_lists = [ids or space for ids in self._b.encode([s[1:] for s in stretches], num_threads=1)]
+        ids, first, right = [], [], np.ones(len(keys), bool)
+        for lists, tokens in ((a_lists, self._a_tokens), (b_lists, self._b_tokens)):
+            count = np.fromiter(map(len, lists), np.int64, len(lists))
+            ids.append(np.fromiter(chain.from_iterable(lists), np.int64, int(count.sum())))
+            first.append(np.concatenate([[0], np.cumsum(count)]))
+            bounds = np.concatenate([[0], np.cumsum(tokens.length[ids[-1]])])[first[-1]]
+            right &= span_hashes(tokens.spell(ids[-1]), bounds[:-1], bounds[1:]) == keys
+        a, b = (x[np.repeat(right, np.diff(f))] for x, f in zip(ids, first))
+        n_a, n_b = (np.where(right, np.diff(f), 0) for f in first)
+        ends_a, ends_b = np.cumsum(self._a_tokens.length[a]), np.cumsum(self._b_tokens.length[b])
+
+        # Between two neighbouring ends, of whichever tokenizer, one pair of tokens overlaps. A group ends where both end.
+        ends, both = np.union1d(ends_a, ends_b), np.intersect1d(ends_a, ends_b, assume_unique=True)
+        pairs = a[np.searchsorted(ends_a, ends)] << 32 | b[np.searchsorted(ends_b, ends)]
+        last_a, last_b = np.searchsorted(ends_a, both), np.searchsorted(ends_b, both)
+        group_a, group_b = np.searchsorted(both, ends_a), np.searchsorted(both, ends_b)
+        written = np.zeros((len(a) + len(b), 1 + max(t.digits.shape[1] for t in (self._a_tokens, self._b_tokens))), np.uint8)
+        row_a = np.arange(len(a)) + np.append(0, last_b + 1)[group_a]
+        row_b = np.arange(len(b)) + last_a[group_b] + 1
+        for row, token, vocabulary, last, end in ((row_a, a, self._a_tokens, last_a, "|"), (row_b, b, self._b_tokens, last_b, ";")):
+            written[row, :vocabulary.digits.shape[1]] = vocabulary.digits[token]
+            written[row, -1] = ord(",")
+            written[row[last], -1] = ord(end)
+        text = written[written > 0].tobytes().decode()
+        row_ends = np.concatenate([[0], np.cumsum((written > 0).sum(axis=1))])
+
+        limits = np.append(0, ends_a)[np.concatenate([[0], np.cumsum(n_a)])]  # bytes before each stretch
+        links, groups = (np.diff(np.searchsorted(x, limits, side="right")) for x in (ends, both))
+        at = row_ends[np.concatenate([[0], np.cumsum(n_a + n_b)])].tolist()
+        self._groups += [text[lo:hi - 1] if hi > lo else "" for lo, hi in zip(at, at[1:])]
+        counts = np.column_stack([n_a, n_b, groups, links, ~right, len(self._pairs) + np.cumsum(links) - links])
+        self._row.update(zip(keys.tolist(), range(len(self._row), len(self._row) + len(keys))))
+        self._counts, self._pairs = np.concatenate([self._counts, counts]), np.concatenate([self._pairs, pairs])
 
     def _stretches(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Row in memory of each stretch, and where each text's stretches begin (one more at the end)."""
@@ -115,13 +136,13 @@ class Aligner:
         starts = np.flatnonzero(begins)
         ends = np.append(starts[1:], len(data))
         keys, at, which = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
-        keys = keys.tolist()
         if len(self._row) > _REMEMBERED:
             self._forget()
-        new = [i for i, key in enumerate(keys) if key not in self._row]
+        new = [i for i, key in enumerate(keys.tolist()) if key not in self._row]
         if new:
-            self._learn([keys[i] for i in new], [data[starts[i]:ends[i]].tobytes().decode() for i in at[new].tolist()])
-        rows = np.fromiter(map(self._row.__getitem__, keys), np.int64, len(keys))
+            whole, lo, hi = data.tobytes(), starts[at[new]].tolist(), ends[at[new]].tolist()
+            self._learn(keys[new], [whole[i:j].decode() for i, j in zip(lo, hi)])
+        rows = np.fromiter(map(self._row.__getitem__, keys.tolist()), np.int64, len(keys))
         return rows[which], np.searchsorted(starts, offsets)
 
     def measure(self, texts: pa.Array) -> list[pa.Array]:
@@ -137,9 +158,9 @@ class Aligner:
         keep = right[owner]
         distinct, times = np.unique(owner[keep] << 32 | rows[keep], return_counts=True)
         row, owner = distinct & 0xFFFFFFFF, distinct >> 32
-        length = self._counts[row, 6]
+        length = self._counts[row, 3]
         at = ragged(self._counts[row, 5], length)
-        pair, owner, times = self._pairs[at], np.repeat(owner, length), self._times[at] * np.repeat(times, length)
+        pair, owner, times = self._pairs[at], np.repeat(owner, length), np.repeat(times, length)
         order = np.lexsort((pair, owner))
         pair, owner, times = pair[order], owner[order], times[order]
         new = np.flatnonzero(np.append(True, (pair[1:] != pair[:-1]) | (owner[1:] != owner[:-1]))) if len(pair) else order
