@@ -85,14 +85,15 @@ def holt_trend() -> Model:
     return Model("Holt_Winters", univariate=smoothing.holt_forecast)
 
 
-def random_forest(n_trees: int = 300, depth: int = 10, seed: int = 42) -> Model:
-    return Model("Random_Forest", regressor=_forest, params=dict(n_trees=n_trees, depth=depth, seed=seed))
+def random_forest(n_trees: int = 300, depth: int = 10, seed: int = 42, max_bins: int = 32) -> Model:
+    """A forest that tries at most ``max_bins`` - 1 split points per feature; with as many bins as distinct values, all of them."""
+    return Model("Random_Forest", regressor=_forest, params=dict(n_trees=n_trees, depth=depth, seed=seed, max_bins=max_bins))
 
 
 def boosted_trees(rounds: int = 300, depth: int = 6, eta: float = 0.05, subsample: float = 0.9,
-                  colsample: float = 0.9, seed: int = 42) -> Model:
+                  colsample: float = 0.9, seed: int = 42, max_bins: int = 64) -> Model:
     return Model("XGBoost", regressor=_boosted, params=dict(rounds=rounds, depth=depth, eta=eta,
-                                                            subsample=subsample, colsample=colsample, seed=seed))
+                                                            subsample=subsample, colsample=colsample, seed=seed, max_bins=max_bins))
 
 
 def additive_trend_season(min_months: int = 12) -> Model:

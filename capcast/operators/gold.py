@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from capcast.functions.columns import canonical_text, zero_if_missing
 from capcast.operators.joins import bounded_broadcast
-from capcast.operators.series import MEASURES, kept_demand
+from capcast.operators.series import MEASURES, SPAN_END, SPAN_START, kept_demand
 from capcast.operators.versions import distinct_versions, latest_version
 
 SERIES_FEATURES = ("usage_lag_1", "usage_lag_7", "week_over_week_growth", "seasonality_factor")
@@ -24,14 +25,15 @@ def latest_indicators(indicators: DataFrame) -> DataFrame:
     return latest.join(counts, "month")
 
 
-def build_gold(demand: DataFrame, feature: DataFrame, indicators: DataFrame) -> DataFrame:
-    """One row per kept (cluster_id, usage_date).
+def build_gold(demand: DataFrame, feature: DataFrame, indicators: DataFrame, start: dt.date = SPAN_START,
+               end: dt.date = SPAN_END) -> DataFrame:
+    """One row per kept (cluster_id, usage_date) from ``start`` to ``end``.
 
     Demand and feature rows are both reduced by a hash aggregate on
     (cluster_id, usage_date), so their join needs no further exchange. The
     indicator table has one row per month and is broadcast behind a count.
     """
-    kept = kept_demand(demand)
+    kept = kept_demand(demand, start, end)
     kept = kept.select("cluster_id", "usage_date", canonical_text("region").alias("region"),
                        canonical_text("service").alias("service"),
                        *[zero_if_missing(m).alias(m) for m in MEASURES])
@@ -55,8 +57,18 @@ def model_frame(gold: DataFrame, features: Sequence[str] = GOLD_FEATURES) -> Dat
                        *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in features])
 
 
-def assert_unique_key(df: DataFrame, keys: Sequence[str]) -> None:
-    """Raise when some key holds two different rows (one aggregate pass)."""
-    clashes = (df.distinct().groupBy(*keys).count().where(F.col("count") > 1).limit(1).count())
-    if clashes:
-        raise ValueError(f"duplicate key with differing rows on {list(keys)}")
+def assert_no_conflicts(df: DataFrame, keys: Sequence[str], order: str | None = None) -> None:
+    """Raise when the latest rows of some key differ; exact copies do no harm.
+
+    One aggregate carries, per key, the largest and the smallest digest among the
+    rows with the greatest ``order``. Without an ``order``, all rows count as latest.
+    """
+    values = [c for c in df.columns if c not in keys]
+    digest = F.xxhash64(*values, *[F.isnull(c) for c in values])  # a hash alone skips nulls
+    rank = F.col(order) if order else F.lit(0)
+    latest = df.groupBy(*keys).agg(F.max(F.struct(rank.alias("rank"), digest.alias("digest"))).alias("high"),
+                                   F.max(F.struct(rank.alias("rank"), F.bitwise_not(digest).alias("digest"))).alias("low"))
+    found = latest.where(F.col("high.digest") != F.bitwise_not("low.digest")).select(*keys).limit(1).collect()
+    if found:
+        raise ValueError(f"the latest rows of one key differ: {found[0].asDict()}")
+

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from capcast.functions.columns import is_service
-from capcast.models import grouped
+from capcast.models import grouped, pooled
 from capcast.models.baseline import WINDOWS, moving_average_predictions
 from capcast.operators import gold as gold_ops
 from capcast.operators.capacity import capacity_in_force
@@ -155,6 +155,12 @@ def boosted_trees_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _tree_backtest(spark, tables_dir, grouped.boosted_trees(300, 6, 0.05, 0.9, 0.9, 42))
 
 
+def new_cluster_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecasts of every cluster's 30 test rows as if it were new, by a forest learnt from other clusters."""
+    frame = daily_frame(spark, tables_dir).withColumn("is_compute", is_service("service", "compute").cast("double"))
+    return pooled.forecast_unseen_series(frame, "cluster_id", [*FEATURES, "is_compute"], ("usage_lag_1", "usage_lag_7"), DAILY_HORIZON)
+
+
 def _monthly_single(spark: SparkSession, tables_dir: str, model: grouped.Model) -> DataFrame:
     frame = monthly_frame(spark, tables_dir, "storage")
     pred = grouped.backtest(frame, KEY, [model], 1, date_col="month")

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from capcast.streaming import hourly_usage, landing_ingest, meter_dedup
-from capcast.plans import api, baselines, capacity, forecasts, landing, layers, regional, reports, runs, series_views, usage
+from capcast.plans import (api, baselines, capacity, dashboard, forecasts, landing, layers, monitoring, regional, reports, runs, series_views,
+                           usage)
 
 QUERIES = {
     "moving_average_backtest": baselines.moving_average_backtest,
@@ -89,4 +90,8 @@ QUERIES = {
     "best_model_forecast_30d": forecasts.best_model_forecast_30d,
     "published_forecast_backtest": forecasts.published_forecast_backtest,
     "landed_gold_build": landing.landed_gold_build,
+    "new_cluster_backtest": forecasts.new_cluster_backtest,
+    "published_forecast_monitor": monitoring.published_forecast_monitor,
+    "dashboard_refresh": dashboard.dashboard_refresh,
+    "metered_vs_billed_monthly": usage.metered_vs_billed_monthly,
 }

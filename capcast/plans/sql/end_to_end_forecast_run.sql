@@ -7,6 +7,10 @@ WITH kept AS (
   SELECT cluster_id, any_value(svc) AS svc, count(*) AS n FROM kept GROUP BY cluster_id
 )
 SELECT 'bronze_demand' AS table_name, count(*) AS row_count FROM demand_daily
+UNION ALL SELECT 'bronze_feature', count(*) FROM feature_daily
+UNION ALL SELECT 'bronze_external', count(*) FROM market_indicators
+UNION ALL SELECT 'silver_feature', count(*) FROM (SELECT DISTINCT * FROM feature_daily)
+UNION ALL SELECT 'silver_external', count(*) FROM (SELECT DISTINCT * FROM market_indicators)
 UNION ALL SELECT 'silver_demand', count(*) FROM (SELECT DISTINCT * FROM demand_daily)
 UNION ALL SELECT 'gold', count(*) FROM kept
 UNION ALL SELECT 'comparison_daily_compute', 5 * count(*) FILTER (WHERE svc = 'compute') FROM clusters

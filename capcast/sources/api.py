@@ -59,8 +59,8 @@ def api_records(responses: DataFrame) -> DataFrame:
         "response_id", F.col("record_index").cast("int"),
         F.col("_j.subscription").alias("subscription_id"), F.col("_j.cluster").alias("cluster_id"),
         F.col("_j.region").alias("region"), F.col("_j.service").alias("service"),
-        F.to_timestamp(F.col("_j.window_start")).alias("window_start"),
-        F.to_timestamp(F.col("_r.ts")).alias("ts"), F.col("_r.meter").alias("meter"),
+        F.try_to_timestamp(F.col("_j.window_start")).alias("window_start"),
+        F.try_to_timestamp(F.col("_r.ts")).alias("ts"), F.col("_r.meter").alias("meter"),
         F.col("_r.quantity").try_cast("double").alias("quantity"))
 
 

@@ -31,17 +31,14 @@ def committed(spark: SparkSession, folder: str, before_batch: int | None = None)
     return df if before_batch is None else df.where(F.col("batch") < before_batch)
 
 
-FILES_PER_PARTITION = 8
-
-
-def write_batch(df: DataFrame, folder: str, batch_id: int, partition_by: tuple[str, ...] = (), spread_by: str = "") -> None:
+def write_batch(df: DataFrame, folder: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
     """Replace the output of one micro-batch (idempotent when the batch is replayed).
 
-    A live batch falls almost whole into one partition value, so its rows are
-    dealt to `FILES_PER_PARTITION` tasks by a hash of the `spread_by` column.
+    Rows are rebalanced by partition value: small ones share a task and a large
+    one is split over several, so the number of files follows the data size.
     """
     if partition_by:
-        df = df.repartition(*partition_by, F.pmod(F.xxhash64(spread_by), F.lit(FILES_PER_PARTITION)))
+        df = df.hint("rebalance", *[F.col(c) for c in partition_by])
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -25,9 +25,9 @@ TOTAL_COLUMNS = ["window_start", "region", "service", "unit", "total_quantity",
 
 def _tag_windows(batch: DataFrame, lateness_hours: int) -> DataFrame:
     window = utc_hour("reading_start")
-    limit = F.unix_seconds(window) + 3600 + lateness_hours * 3600
+    limit = F.unix_micros(window) + (1 + lateness_hours) * 3_600_000_000
     return batch.withColumns({"window_start": window, "window_day": utc_date(window),
-                              "on_time": F.unix_seconds("ingested_at") <= limit})
+                              "on_time": F.unix_micros("ingested_at") <= limit})
 
 
 def hourly_totals(on_time: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def collect_on_time(spark: SparkSession, readings: DataFrame, root: str, checkpo
     """Run the stream: keep on-time versions, count late rows, refresh touched days' totals."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         tagged = _tag_windows(batch, lateness_hours)
-        write_batch(tagged.where("on_time").drop("on_time"), f"{root}/on_time", batch_id, ("window_day",), "reading_id")
+        write_batch(tagged.where("on_time").drop("on_time"), f"{root}/on_time", batch_id, ("window_day",))
         late = (tagged.where(~F.col("on_time")).groupBy("window_start")
                 .agg(F.count(F.lit(1)).alias("late_rows")))
         write_batch(late, f"{root}/late", batch_id)

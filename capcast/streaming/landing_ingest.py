@@ -16,17 +16,17 @@ def ingest_landed_files(spark: SparkSession, files: DataFrame, bronze: str, quar
                         checkpoint: str, feed: str = "demand") -> None:
     """Append the lines of newly landed files of `feed` to `bronze`.
 
-    Within a micro-batch each path keeps its earliest delivery; a path already
-    present in an earlier batch's output is skipped. Every delivery is also
-    logged (path, file_id, landed_at) next to `bronze`, so `landed_rows` can
-    report each path's earliest delivery even when copies arrive out of
-    order. Lines whose field count differs from the header go to `quarantine`.
+    Within a micro-batch each path keeps its earliest delivery; a path that an
+    earlier batch delivered is skipped, even if none of its lines could be
+    loaded. Every delivery is logged (path, file_id, landed_at) next to
+    `bronze`, so `landed_rows` can report each path's earliest delivery even
+    when copies arrive out of order. Lines whose field count differs from the header go to `quarantine`.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         mine = batch.where(F.col("feed") == feed)
         write_batch(mine.select("path", "file_id", "landed_at"), f"{bronze}_deliveries", batch_id)
         first = landing.first_deliveries(mine).drop("deliveries", "last_landed_at")
-        seen = committed(spark, bronze, batch_id)
+        seen = committed(spark, f"{bronze}_deliveries", batch_id)
         if seen is not None:
             first = first.join(seen.select("path").distinct(), "path", "left_anti")
         rows, bad = landing.raw_feed_rows(first, feed)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from capcast.functions.columns import utc_month
 from capcast.operators.versions import distinct_versions
 from capcast.session import job_folder
+from capcast.sources.tables import read_table
 from capcast.streaming.common import committed, run_available, table_stream, write_batch
 
 VERSION = ["reading_id", "ingested_at"]
@@ -26,7 +27,7 @@ def dedup_readings(spark: SparkSession, readings: DataFrame, bronze: str, checkp
         if seen is not None:
             keys = ["reading_month", *VERSION]
             fresh = fresh.join(seen.select(*keys), keys, "left_anti")
-        write_batch(fresh, bronze, batch_id, ("reading_month",), "reading_id")
+        write_batch(fresh, bronze, batch_id, ("reading_month",))
 
     run_available(readings, handle, checkpoint)
 
@@ -36,4 +37,6 @@ def meter_stream_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = job_folder(spark, "meter_stream_dedup", tables_dir)
     dedup_readings(spark, table_stream(spark, tables_dir, "meter_readings"), f"{root}/bronze",
                    f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/bronze").select(*BRONZE_COLUMNS)
+    written = committed(spark, f"{root}/bronze")
+    rows = read_table(spark, tables_dir, "meter_readings").limit(0) if written is None else written
+    return rows.select(*BRONZE_COLUMNS)

@@ -11,7 +11,7 @@ from capcast.models.baseline import moving_average_predictions
 from capcast.operators import features
 from capcast.operators.capacity import capacity_in_force
 from capcast.operators.clean import clean_table, coerce_dates, fill_defaults, normalize_names
-from capcast.operators.gold import assert_unique_key
+from capcast.operators.gold import assert_no_conflicts
 from capcast.operators.metrics import score
 from capcast.operators.series import holdout
 from capcast.operators.versions import latest_version
@@ -47,11 +47,15 @@ def test_clean_dedups_before_fill(spark):
     assert sorted(tuple(r) for r in clean_table(df).collect()) == [("a", 0), ("a", 0)]
 
 
-def test_duplicate_key_is_refused(spark):
-    df = spark.createDataFrame([(1, D(2024, 1, 1), 5.0), (1, D(2024, 1, 1), 6.0)], "cluster_id long, usage_date date, v double")
-    with pytest.raises(ValueError):
-        assert_unique_key(df, ["cluster_id", "usage_date"])
-    assert_unique_key(df.limit(1), ["cluster_id", "usage_date"])
+def test_conflicting_latest_rows_are_refused(spark):
+    rows = [(1, 1, 5.0, None), (1, 2, 6.0, None), (1, 2, 6.0, None), (2, 1, None, 1.0)]
+    schema = "cluster_id int, ingested_at int, a double, b double"
+    assert_no_conflicts(spark.createDataFrame(rows, schema), ["cluster_id"], "ingested_at")
+    for other in ((1, 2, 7.0, None), (2, 1, 1.0, None)):
+        with pytest.raises(ValueError, match="differ"):
+            assert_no_conflicts(spark.createDataFrame([*rows, other], schema), ["cluster_id"], "ingested_at")
+    with pytest.raises(ValueError, match="differ"):
+        assert_no_conflicts(spark.createDataFrame(rows, schema), ["cluster_id"])
 
 
 def test_fill_calendar_carries_last_value(spark):

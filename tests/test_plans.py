@@ -12,8 +12,10 @@ from capcast.plans.registry import QUERIES
 from tests.conftest import data_root
 
 PYTHON_FITS = {name for name, fn in QUERIES.items() if fn.__module__ == forecasts.__name__}
+PYTHON_FITS |= {"region_compute_forecast_30d", "region_monthly_storage_comparison", "region_storage_forecast_12m", "region_tree_scorecard",
+                "published_forecast_monitor"}
 SIDE_EFFECTS = {"incremental_landing_ingest", "meter_stream_dedup", "late_tolerant_hourly_usage",
-                "end_to_end_forecast_run"}
+                "end_to_end_forecast_run", "dashboard_refresh"}
 
 
 def plan_text(df) -> str:

@@ -20,7 +20,7 @@ def test_end_to_end_is_idempotent_and_exports_csv(spark, scratch_dir):
     folder = os.path.join(data_root(), "sf0.001")
     first = sorted(tuple(r) for r in run_end_to_end(spark, folder, scratch_dir).collect())
     second = sorted(tuple(r) for r in run_end_to_end(spark, folder, scratch_dir).collect())
-    assert first == second and len(first) == 8
+    assert first == second and len(first) == 12
     parts = glob.glob(os.path.join(scratch_dir, "exports", "compute_forecast_single", "part-*.csv"))
     assert len(parts) == 1
     lines = open(parts[0]).read().splitlines()
@@ -145,7 +145,7 @@ def test_a_completed_run_starts_afresh_on_changed_feeds(spark, scratch_dir, monk
     from capcast.sources.layers import layer_write
     folder, root = os.path.join(data_root(), "sf0.001"), os.path.join(scratch_dir, "run")
     tables = os.path.join(scratch_dir, "tables")
-    published = lambda spark, gold, root: {n: layer_write(gold.limit(1), root, "published", n) for n in runs.MANIFEST[3:]}
+    published = lambda spark, gold, root: {n: layer_write(gold.limit(1), root, "published", n) for n in runs.PUBLISHED}
     monkeypatch.setattr(runs, "run_comparisons", published)   # model fits don't matter here
     monkeypatch.setattr(runs, "run_forecasts", lambda *args: {})
     counts = []
@@ -169,3 +169,12 @@ def test_bodies_are_judged_by_json_rules(spark, body, valid, cluster):
     assert row.valid_json is valid
     if valid:
         assert row._j.cluster == cluster
+
+
+def test_unreadable_times_in_a_body_are_null(spark):
+    from capcast.sources.api import api_records
+    # a made-up response
+    body = '{"subscription": 1, "cluster": 2, "window_start": "soon", "records": [{"ts": "25 o\'clock", "meter": "m", "quantity": 1}]}'
+    responses = spark.createDataFrame([(1, "/usage", dt.datetime(2024, 1, 1), 200, body)],
+                                      "response_id long, endpoint string, requested_at timestamp, status_code int, body string")
+    assert [(r.window_start, r.ts, r.quantity) for r in api_records(responses).collect()] == [(None, None, 1.0)]

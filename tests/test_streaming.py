@@ -1,5 +1,7 @@
 """Streaming jobs: stopping and restarting at any point gives the same rows."""
 
+import datetime as dt
+import glob
 import os
 
 import pyarrow.parquet as pq
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 
 from capcast.streaming.hourly_usage import collect_on_time, hourly_totals
 from capcast.streaming.landing_ingest import incremental_landing_ingest, ingest_landed_files, landed_rows
+from capcast.streaming.landing_folder import file_report, ingest_landing_folder, landed_file_stream
 from capcast.streaming.meter_dedup import dedup_readings, meter_stream_dedup
 from capcast.streaming.common import committed, table_stream
 from tests.conftest import data_root
@@ -179,12 +182,69 @@ def test_stream_that_starts_with_late_rows_only(spark, scratch_dir):
     assert hourly_usage.late_rows_dropped(spark, scratch_dir).selectExpr("sum(late_rows)").first()[0] == 20
 
 
-def test_one_month_is_written_by_several_tasks(spark, scratch_dir):
-    import glob
-
+def test_number_of_files_follows_data_size(spark, scratch_dir):
     from capcast.streaming.common import write_batch
-    rows = spark.range(5000).selectExpr("id as reading_id", "'2024-01' as month")
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    write_batch(rows, os.path.join(scratch_dir, "out"), 0, ("month",), "reading_id")
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
-    assert len(glob.glob(os.path.join(scratch_dir, "out", "batch=0", "month=2024-01", "*.parquet"))) > 1
+
+    def files(name, rows):
+        write_batch(rows, os.path.join(scratch_dir, name), 0, ("month",))
+        return len(glob.glob(os.path.join(scratch_dir, name, "batch=0", "month=*", "*.parquet")))
+
+    assert files("small", spark.range(5000).selectExpr("id", "id % 30 as month")) == 30
+    size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    assert files("large", spark.range(0, 300_000, 1, 8).selectExpr("uuid() as id", "1 as month")) > 4
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", size)
+
+
+def test_no_readings_at_all(spark, scratch_dir):
+    spark.read.parquet(os.path.join(data_root(), "sf0.001", "meter_readings.parquet")).limit(0).write.parquet(
+        os.path.join(scratch_dir, "meter_readings.parquet"))
+    assert meter_stream_dedup(spark, scratch_dir).count() == 0
+
+
+def test_limit_of_lateness_is_exact(spark, scratch_dir):
+    from capcast.streaming import hourly_usage
+    source = spark.read.parquet(os.path.join(data_root(), "sf0.001", "meter_readings.parquet"))
+    late = source.limit(1).drop("ingested_at").crossJoin(spark.range(2)).selectExpr(
+        "* except (id, reading_id)", "id as reading_id", "date_trunc('hour', reading_start) + interval 49 hours + make_interval(0,0,0,0,0,0,id * 0.4) as ingested_at")
+    late.select(*source.columns).write.parquet(os.path.join(scratch_dir, "meter_readings.parquet"))
+    assert [r.readings for r in hourly_usage.late_tolerant_hourly_usage(spark, scratch_dir).collect()] == [1]
+
+
+def test_file_of_bad_lines_is_set_aside_once(spark, scratch_dir):
+    schema = spark.read.parquet(os.path.join(data_root(), "sf0.001", "landed_files.parquet")).schema
+    source, out = os.path.join(scratch_dir, "files"), os.path.join(scratch_dir, "out")
+    for delivery in (1, 2):
+        row = {"file_id": delivery, "feed": "demand", "path": "landing/demand/a", "size_bytes": 9, "content": "Region,Service\nonly one",
+               "landed_at": dt.datetime(2024, 1, delivery)}
+        spark.createDataFrame([tuple(row[f.name] for f in schema)], schema).write.mode("append").parquet(source)
+        ingest_landed_files(spark, spark.readStream.schema(schema).parquet(source), f"{out}/bronze", f"{out}/bad", f"{out}/checkpoint")
+    assert spark.read.parquet(f"{out}/bad").count() == 1
+
+
+def test_landing_folder_reads_each_file_once(spark, scratch_dir):
+    """The files are made up for this test."""
+    folder, root = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "tables")
+
+    def deliver(path, text):
+        os.makedirs(os.path.dirname(os.path.join(folder, path)), exist_ok=True)
+        with open(os.path.join(folder, path), "w", newline="") as out:
+            out.write(text)
+
+    def run():
+        ingest_landing_folder(landed_file_stream(spark, folder, 1), root)
+        return {r.path: (r.feed, r.loaded_rows, r.rejected_rows) for r in file_report(spark, root).collect()}
+
+    header = "Region,Service,Cluster ID,Date,Demand Actual,Usage Units,Storage TB"
+    deliver("demand/2024/a b+c", f"\ufeff{header}\r\n\"North, East\",Compute,7,2024-01-01,1.5,,2\r\nx,y,7,2024-13-01,1,1,1\r\n\r\n")
+    deliver("external/b.csv", "Month,GDP Growth\n2024-02,1.5\n")
+    deliver("misc/readme.txt", "not a table")
+    first = {"landing/demand/2024/a b+c": ("demand", 1, 1), "landing/external/b.csv": ("external", 1, 0)}
+    assert run() == first
+    deliver("demand/2024/later", header)
+    assert run() == run() == first | {"landing/demand/2024/later": ("demand", 0, 0)}
+    row = spark.read.parquet(f"{root}/bronze/demand").collect()
+    assert [(r.path, r.line_no, r.region, r.cluster_id, r.date, r.demand_actual, r.usage_units) for r in row] == [
+        ("landing/demand/2024/a b+c", 2, "North, East", 7, dt.date(2024, 1, 1), 1.5, None)]
+    assert [(r.line_no, r.reason, r.line) for r in spark.read.parquet(f"{root}/quarantine").collect()] == [(3, "bad_date", "x,y,7,2024-13-01,1,1,1")]
+    assert spark.read.parquet(f"{root}/bronze/external").first().month == dt.date(2024, 2, 1)
