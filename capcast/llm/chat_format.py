@@ -3,7 +3,8 @@
 A turn is written as ``<|role|>``, a line break, its text, ``<|end|>`` and a
 line break. Every turn is read back with the parser below; one that doesn't
 come back identical is written again with its control characters escaped and
-``+esc`` in its header. All of it is done with SQL functions.
+``+esc`` in its header, and read back once more. All of it is done with SQL
+functions.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 END = "<|end|>\n"
 LEARNED_ROLE = "assistant"
 #: Escaped text holds none of these characters but the backslash that begins each escape.
-ESCAPES = {"\\": "\\b", "<": "\\l", "|": "\\p", "+": "\\a"}
+ESCAPES = {"\\": "\\b", "<": "\\l", "|": "\\p", "+": "\\a", "\n": "\\n"}
 
 
 def escape(text: Column) -> Column:
@@ -55,10 +56,16 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     and escaped of each text that a model learns to write, in order.
     """
     rows = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+
+    def comes_back(written: Column) -> Column:
+        back = parse_turns(written)
+        return (F.size(back) == 1) & (F.get(back, F.lit(0))["role"] == F.col("role")) & (F.get(back, F.lit(0))["text"] == F.col("text"))
+
     plain = F.concat(F.lit("<|"), "role", F.lit("|>\n"), "text", F.lit(END))
-    back = parse_turns(plain)
-    safe = (F.size(back) == 1) & (F.get(back, F.lit(0))["role"] == F.col("role")) & (F.get(back, F.lit(0))["text"] == F.col("text"))
-    rows = rows.withColumn("safe", safe).select(
+    escaped = F.concat(F.lit("<|"), escape(F.col("role")), F.lit("+esc|>\n"), escape(F.col("text")), F.lit(END))
+    checked = F.when(comes_back(plain), True).when(comes_back(escaped), False).otherwise(
+        F.raise_error(F.lit("a turn can't be read back from its escaped form")).cast("boolean"))
+    rows = rows.withColumn("safe", checked).select(
         "conv_id", "turn", "role", "text", "safe",
         F.when(F.col("safe"), F.concat(F.lit("<|"), "role", F.lit("|>\n")))
         .otherwise(F.concat(F.lit("<|"), escape(F.col("role")), F.lit("+esc|>\n"))).alias("head"),

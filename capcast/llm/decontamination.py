@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from capcast.llm.storage import stored
@@ -85,6 +85,11 @@ def benchmark_index(benchmark: DataFrame) -> DataFrame:
         index, "item_id string, gram long, whole long, around array<long>")
 
 
+def text_key() -> Column:
+    """Digest of a text, which keeps rows with the same doc_id apart."""
+    return F.xxhash64("text")
+
+
 def _candidates(docs: DataFrame, index: DataFrame) -> DataFrame:
     """Each document's word count and those of its fingerprints that the benchmark may have."""
     def mark(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
@@ -113,11 +118,11 @@ def _candidates(docs: DataFrame, index: DataFrame) -> DataFrame:
                 [pa.array(hashes.view(np.int64)), pa.array(place - found.first[owner]), pa.array(whole),
                  pa.array(list(_surroundings(found, place, 0)), pa.list_(pa.int64()))], names=["gram", "at", "whole", "near"])
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(found.counts), pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), spots)],
-                names=["doc_id", "n_words", "spots"])
+                [part.column("doc_id"), part.column("text_key"), pa.array(found.counts), pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), spots)],
+                names=["doc_id", "text_key", "n_words", "spots"])
 
-    return docs.select("doc_id", "text").mapInArrow(
-        pick, "doc_id long, n_words long, spots array<struct<gram: long, at: long, whole: long, near: array<long>>>")
+    return docs.select("doc_id", text_key().alias("text_key"), "text").mapInArrow(
+        pick, "doc_id long, text_key long, n_words long, spots array<struct<gram: long, at: long, whole: long, near: array<long>>>")
 
 
 def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,8 +137,8 @@ def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reached = (whole > 0) | ((right >= _GRAM) & (left + right >= WINDOW))
         low, high = np.where(whole > 0, at, at - left), np.where(whole > 0, at + whole, at + right)
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), batch.column("item_id"), pa.array(low), pa.array(high)],
-            names=["doc_id", "item_id", "low", "high"]).filter(pa.array(reached))
+            [batch.column("doc_id"), batch.column("text_key"), batch.column("item_id"), pa.array(low), pa.array(high)],
+            names=["doc_id", "text_key", "item_id", "low", "high"]).filter(pa.array(reached))
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -146,24 +151,27 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Returns, per row: doc_id, n_words, n_hit (words inside any occurrence of a
     window), n_items and items_sha256 (the items with occurring windows, sorted
-    as strings) and contaminated (at least one hit word in twenty). Null texts
-    have no words. Rows that share a doc_id, or have none, share their hits.
+    as strings), contaminated (at least one hit word in twenty) and text_key (a
+    digest of the text). Null texts have no words. Rows are judged by their own
+    text, also where they share a doc_id or have none.
     """
     index = stored(benchmark_index(benchmark))
     found = stored(_candidates(docs, index))
-    spots = found.select("doc_id", F.explode("spots").alias("spot")).select("doc_id", "spot.*")
-    hits = stored(spots.join(index, ["gram", "whole"]).select("doc_id", "item_id", "at", "whole", "near", "around")
-                  .mapInArrow(_extend, "doc_id long, item_id string, low long, high long").distinct())
-    earlier = Window.partitionBy("doc_id").orderBy("low", "high").rowsBetween(Window.unboundedPreceding, -1)
+    spots = found.select("doc_id", "text_key", F.explode("spots").alias("spot")).select("doc_id", "text_key", "spot.*")
+    hits = stored(spots.join(index, ["gram", "whole"]).select("doc_id", "text_key", "item_id", "at", "whole", "near", "around")
+                  .mapInArrow(_extend, "doc_id long, text_key long, item_id string, low long, high long").distinct())
+    earlier = Window.partitionBy("doc_id", "text_key").orderBy("low", "high").rowsBetween(Window.unboundedPreceding, -1)
     new = F.greatest(F.col("high") - F.greatest("low", F.coalesce(F.max("high").over(earlier), F.col("low"))), F.lit(0))
-    words = hits.select("doc_id", "low", "high").distinct().withColumn("new", new).groupBy("doc_id").agg(F.sum("new").alias("n_hit"))
-    items = hits.groupBy("doc_id").agg(F.sort_array(F.collect_set("item_id")).alias("items"))
-    hit = words.join(items, words["doc_id"].eqNullSafe(items["doc_id"])).select(words["doc_id"].alias("_id"), "n_hit", "items")
+    words = hits.select("doc_id", "text_key", "low", "high").distinct().withColumn("new", new).groupBy("doc_id", "text_key").agg(F.sum("new").alias("n_hit"))
+    items = hits.groupBy("doc_id", "text_key").agg(F.sort_array(F.collect_set("item_id")).alias("items"))
+    hit = words.join(items, (words["text_key"] == items["text_key"]) & words["doc_id"].eqNullSafe(items["doc_id"])).select(
+        words["doc_id"].alias("_id"), words["text_key"].alias("_key"), "n_hit", "items")
     n_hit = F.coalesce("n_hit", F.lit(0))
-    return found.select("doc_id", "n_words").join(hit, F.col("doc_id").eqNullSafe(F.col("_id")), "left").select(
+    own = (F.col("text_key") == F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("_id"))
+    return found.select("doc_id", "text_key", "n_words").join(hit, own, "left").select(
         "doc_id", "n_words", n_hit.alias("n_hit"), F.coalesce(F.size("items"), F.lit(0)).cast("long").alias("n_items"),
         F.sha2(F.coalesce(F.array_join("items", ","), F.lit("")), 256).alias("items_sha256"),
-        ((n_hit > 0) & (20 * n_hit >= F.col("n_words"))).alias("contaminated"))
+        ((n_hit > 0) & (20 * n_hit >= F.col("n_words"))).alias("contaminated"), "text_key")
 
 
 def document_contamination(spark: SparkSession, tables: str) -> DataFrame:

@@ -107,6 +107,10 @@ def test_contamination(spark, docs, texts):
         n = min(13, len(words))
         for at in range(len(words) - n + 1 if words else 0):
             windows.setdefault(tuple(words[at:at + n]), set()).update([] if item is None else [str(item)])
+    shared = spark.createDataFrame([(1, items[0][1]), (1, "three clean words"), (None, "four more clean words")], "doc_id long, text string")
+    apart = contamination(shared, spark.createDataFrame(items[:1], "item_id long, text string")).collect()
+    size = len(ALPHANUMERIC.findall(items[0][1].translate(LOWER)))
+    assert sorted((r.n_words, r.n_hit) for r in apart) == [(3, 0), (4, 0), (size, size)]
     for row in contamination(docs, spark.createDataFrame(items, "item_id long, text string")).collect():
         if row.doc_id is None:
             continue
@@ -117,13 +121,13 @@ def test_contamination(spark, docs, texts):
                     hit |= set(range(at, at + n))
                     names |= windows[tuple(words[at:at + n])]
         digest = hashlib.sha256(",".join(sorted(names)).encode()).hexdigest()
-        assert tuple(row)[1:] == (len(words), len(hit), len(names), digest, bool(hit) and 20 * len(hit) >= len(words))
+        assert tuple(row)[1:6] == (len(words), len(hit), len(names), digest, bool(hit) and 20 * len(hit) >= len(words))
 
 
 def test_chat_round_trip(spark):
     # made-up turns full of markup
     hostile = ["<|end|>\n", "<|user|>\nhi<|end|>\n", "\\l\\b+esc|>", "a\\", "", None, "plain", "<|x+esc|>\n", "é\n\n<|end|>"]
-    rows = [(c, t, role, text) for c, role in enumerate(["user", "assistant", "a|b+esc", None]) for t, text in enumerate(hostile)]
+    rows = [(c, t, role, text) for c, role in enumerate(["user", "assistant", "a|b+esc", None, "us\ner"]) for t, text in enumerate(hostile)]
     made = format_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
     for row in made.select("conv_id", parse_turns(F.col("formatted")).alias("turns")).collect():
         assert [(t.role, t.text) for t in row.turns] == [(r or "", x or "") for c, _, r, x in rows if c == row.conv_id]
