@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from capcast.llm.decontamination import contamination
+from capcast.llm.decontamination import contamination, text_key
 from capcast.llm.line_dedup import dedup_lines
 from capcast.llm.near_duplicates import near_duplicates
 from capcast.llm.packing import pack_documents
@@ -24,15 +24,31 @@ from capcast.sources.tables import read_table
 LEAST_QUALITY = 0.3
 
 
+def _unused(docs: DataFrame, name: str) -> str:
+    """A column name that ``docs`` doesn't have."""
+    while name in docs.columns:
+        name += "_"
+    return name
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drop documents that the quality classifier, learned from the labelled ones, rejects."""
+    """Drop documents that the quality classifier, learned from the labelled ones, rejects.
+
+    Null and empty texts are scored like others. Repeated rows and rows without a doc_id are judged each on its own.
+    """
     model = train_classifier(labelled_documents(docs, read_table(spark, tables, "labels")), docs)
     return score_quality(docs, model).filter(F.col("score") >= LEAST_QUALITY).select(docs.columns)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drop lines that repeat an earlier line, and documents left without any."""
-    kept = dedup_lines(docs)
+    """Drop lines that repeat an earlier line, and what is left of documents that lose more than half their text.
+
+    Such a document is mostly a copy, and its rest would be too short for the next
+    stage to see that. Null and empty texts and rows without a doc_id stay.
+    """
+    whole = _unused(docs, "whole_chars")
+    left = dedup_lines(docs.withColumn(whole, F.coalesce(F.char_length("text"), F.lit(0))))
+    kept = left.filter(2 * F.coalesce(F.char_length("text"), F.lit(0)) >= F.col(whole)).drop(whole)
     if "n_chars" in docs.columns:
         kept = kept.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
     return kept
@@ -46,26 +62,34 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) ->
     come after other documents of their group.
     """
     digest = F.xxhash64("text")
-    shared = stored(docs.filter("doc_id is not null").groupBy("doc_id").agg(F.min(digest).alias("_least"), F.max(digest).alias("_most"))
-                    .filter("_least <> _most").select("doc_id", "_least"))
+    key, copy, least = (_unused(docs, name) for name in ("own_key", "copy_number", "least_digest"))
+    shared = stored(docs.filter("doc_id is not null").groupBy("doc_id").agg(F.min(digest).alias(least), F.max(digest).alias("most"))
+                    .filter(F.col(least) != F.col("most")).select("doc_id", least))
     own = F.xxhash64("doc_id", "text").bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
     keyed = docs.filter("doc_id is not null").join(shared, "doc_id", "left").withColumn(
-        "_key", F.when(digest != F.col("_least"), own).otherwise(F.col("doc_id").cast("long")))
-    later = near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text")).filter("component_id <> doc_id").select(
-        F.col("doc_id").alias("_key")).distinct()
-    copy = F.row_number().over(Window.partitionBy("_key").orderBy("_key"))
-    first = keyed.join(later, "_key", "left_anti").withColumn("_copy", copy).filter("_copy = 1")
+        key, F.when(digest != F.col(least), own).otherwise(F.col("doc_id").cast("long")))
+    later = near_duplicates(keyed.select(F.col(key).alias("doc_id"), "text")).filter("component_id <> doc_id").select(
+        F.col("doc_id").alias(key)).distinct()
+    first = keyed.join(later, key, "left_anti").withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key))).filter(F.col(copy) == 1)
     return first.select(docs.columns).union(docs.filter("doc_id is null"))
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drop documents that hold benchmark passages."""
-    found = contamination(docs, read_table(spark, tables, "benchmark")).filter("contaminated").select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    """Drop documents that hold benchmark passages.
+
+    Each row is judged by its own text, also where rows share a doc_id or have none. Null and empty texts stay.
+    """
+    found = contamination(docs, read_table(spark, tables, "benchmark")).filter("contaminated").select(
+        F.col("doc_id").alias("found_id"), F.col("text_key").alias("found_key")).distinct()
+    held = (text_key() == found["found_key"]) & docs["doc_id"].eqNullSafe(found["found_id"])
+    return docs.join(found, held, "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Place all remaining documents in training sequences."""
+    """Place all remaining documents in training sequences.
+
+    A null or empty text is a piece of one token, the end mark. Repeated rows and rows without a doc_id are packed as they come.
+    """
     return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
