@@ -11,7 +11,7 @@ remembers the stretches that it has aligned.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -27,6 +27,8 @@ from capcast.sources.tables import read_table
 #: Token pairs with their counts go to every task up to this number, some 200 MB; beyond it they are joined by a shuffle.
 BROADCAST_PAIRS = 4_000_000
 _REMEMBERED = 1 << 18
+_BLOCK_TEXTS = 4096
+_SLICE_BYTES = 2 << 20
 _NOTHING, _SPACE = pa.scalar("", pa.large_string()), pa.scalar(" ", pa.large_string())
 _SOLID = np.zeros(256, bool)
 _SOLID[0x21:0x7F] = True
@@ -60,6 +62,16 @@ class Vocabulary:
         return self._bytes[ragged(self._start[ids], self.length[ids])]
 
 
+def _in_blocks(texts: list[str], encode: Callable[[list[str]], list[list[int]]]) -> tuple[np.ndarray, np.ndarray]:
+    """All token ids and each text's number of them; a block at a time, as token lists take much memory."""
+    ids, counts = [], []
+    for at in range(0, len(texts), _BLOCK_TEXTS):
+        lists = encode(texts[at:at + _BLOCK_TEXTS])
+        counts.append(np.fromiter(map(len, lists), np.int64, len(lists)))
+        ids.append(np.fromiter(chain.from_iterable(lists), np.int64, int(counts[-1].sum())))
+    return np.concatenate(ids), np.concatenate(counts)
+
+
 class Aligner:
     """Aligned tokens of texts, each with a space before it.
 
@@ -89,16 +101,16 @@ class Aligner:
 
     def _learn(self, keys: np.ndarray, stretches: list[str]) -> None:
         """Tokenize and align new stretches, all at once; ``keys`` are the hashes of their bytes."""
-        a_lists = [e.ids for e in self._a.encode_batch_fast(stretches, add_special_tokens=False)]
         space = [self._b.piece_to_id("▁")]  # the stretch of a single space
-        b_lists = [ids or space for ids in self._b.encode([s[1:] for s in stretches], num_threads=1)]
+        encoders = (lambda texts: [e.ids for e in self._a.encode_batch_fast(texts, add_special_tokens=False)],
+                    lambda texts: [found or space for found in self._b.encode([t[1:] for t in texts], num_threads=1)])
         ids, first, right = [], [], np.ones(len(keys), bool)
-        for lists, tokens in ((a_lists, self._a_tokens), (b_lists, self._b_tokens)):
-            count = np.fromiter(map(len, lists), np.int64, len(lists))
-            ids.append(np.fromiter(chain.from_iterable(lists), np.int64, int(count.sum())))
+        for encode, tokens in zip(encoders, (self._a_tokens, self._b_tokens)):
+            own, count = _in_blocks(stretches, encode)
+            ids.append(own)
             first.append(np.concatenate([[0], np.cumsum(count)]))
-            bounds = np.concatenate([[0], np.cumsum(tokens.length[ids[-1]])])[first[-1]]
-            right &= span_hashes(tokens.spell(ids[-1]), bounds[:-1], bounds[1:]) == keys
+            bounds = np.concatenate([[0], np.cumsum(tokens.length[own])])[first[-1]]
+            right &= span_hashes(tokens.spell(own), bounds[:-1], bounds[1:]) == keys
         a, b = (x[np.repeat(right, np.diff(f))] for x, f in zip(ids, first))
         n_a, n_b = (np.where(right, np.diff(f), 0) for f in first)
         ends_a, ends_b = np.cumsum(self._a_tokens.length[a]), np.cumsum(self._b_tokens.length[b])
@@ -186,7 +198,7 @@ def align_texts(texts: DataFrame, byte_level: str, pieces: str) -> DataFrame:
         if (byte_level, pieces) not in _aligners:  # kept for later tasks of the same worker
             os.environ["TOKENIZERS_PARALLELISM"] = "false"
             _aligners[byte_level, pieces] = Aligner(byte_level, pieces)
-        for part in text_slices(batches):
+        for part in text_slices(batches, limit=_SLICE_BYTES):
             yield pa.RecordBatch.from_arrays(
                 [*(part.column(f.name) for f in others), *_aligners[byte_level, pieces].measure(part.column("text"))],
                 names=[f.name for f in others] + added)
