@@ -28,45 +28,21 @@ from pyspark.sql import functions as F
 
 from capcast.llm.components import components
 from capcast.llm.storage import released, stored
-from capcast.llm.task_arrays import marked_cells, summed_over_tasks
-from capcast.llm.words import find_words, mix, ngrams, ragged, shingles, sort_within, sums_by_text, text_slices
+from capcast.llm.task_arrays import corpus_levels, marked_cells
+from capcast.llm.words import find_words, mix, ragged, shingles, sums_by_text, text_slices
 from capcast.sources.tables import read_table
 
-#: N-gram frequencies are counted in so many cells, whatever the corpus size.
-#: The counts only order n-grams; any order gives the same links.
-FREQUENCY_CELLS = 1 << 21
-_CELL_BITS = 21
 #: Cells of the table that names the documents whose whole sets are needed.
 _WANTED_BITS = 22
 #: Parts of a set whose sizes bound how much two sets can share.
 _PARTS = 128
 
 
-def _cell(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(64 - _CELL_BITS)).astype(np.int64)
-
-
-def ngram_frequencies(docs: DataFrame, words: int) -> np.ndarray:
-    """Frequency class of each cell: 0 for the average or below, then one more per doubling."""
-    def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        cells = np.zeros(FREQUENCY_CELLS, np.int64)
-        for part in text_slices(batches):
-            found = find_words(part.column("text"))
-            cells += np.bincount(_cell(ngrams(found.hashes, found.first, words)[0]), minlength=FREQUENCY_CELLS)
-        return cells
-
-    totals = summed_over_tasks(docs.select("text"), count, FREQUENCY_CELLS)
-    ratio = totals / max(totals.mean(), 1)
-    return np.clip(np.floor(np.log2(np.maximum(ratio, 1))), 0, 62).astype(np.uint8)
-
-
-def _keys(part: pa.RecordBatch, words: int, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each text's n-grams as integers in order of rarity, the texts' bounds, and the unordered hashes."""
+def _keys(part: pa.RecordBatch, words: int, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's n-grams as integers in order of rarity, and the texts' bounds."""
     found = find_words(part.column("text"))
-    hashes, owner = shingles(found.hashes, found.first, words)
-    bounds = np.searchsorted(owner, np.arange(part.num_rows + 1))
-    keys = (classes[_cell(hashes)].astype(np.int64) << 57) | (hashes >> np.uint64(7)).astype(np.int64)
-    return sort_within(keys, bounds), bounds, hashes
+    keys, owner = shingles(found.hashes, found.first, words, levels)
+    return keys.view(np.int64), np.searchsorted(owner, np.arange(part.num_rows + 1))
 
 
 def _signed(values: np.ndarray) -> pa.Array:
@@ -78,12 +54,12 @@ def _lists(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
 
 
-def _profiles(docs: DataFrame, words: int, percent: int, classes) -> DataFrame:
+def _profiles(docs: DataFrame, words: int, percent: int, levels) -> DataFrame:
     """Set size, set digest and prefix of every document."""
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
-            keys, bounds, hashes = _keys(part, words, classes.value)
-            n = np.diff(bounds)
+            keys, bounds = _keys(part, words, levels.value)
+            hashes, n = keys.view(np.uint64), np.diff(bounds)
             length = np.where(n > 0, n + (-percent * n) // 100 + 1, 0)
             prefix = keys[ragged(bounds[:-1], length)]
             ends = np.concatenate([[0], np.cumsum(length)])
@@ -102,13 +78,13 @@ def _id_cells(batch: pa.RecordBatch) -> np.ndarray:
     return (mix(ids.astype(np.int64).view(np.uint64)) >> np.uint64(64 - _WANTED_BITS)).astype(np.int64)
 
 
-def _sets(docs: DataFrame, words: int, classes, ids: DataFrame) -> DataFrame:
+def _sets(docs: DataFrame, words: int, levels, ids: DataFrame) -> DataFrame:
     """The whole n-gram set of the documents with the given ids, and of few others, with the sizes of its parts."""
     wanted = docs.sparkSession.sparkContext.broadcast(marked_cells(ids, _id_cells, _WANTED_BITS))
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batch.filter(pa.array(wanted.value[_id_cells(batch)])) for batch in batches):
-            keys, bounds, _ = _keys(part, words, classes.value)
+            keys, bounds = _keys(part, words, levels.value)
             n = np.diff(bounds)
             parts = np.bincount(np.repeat(np.arange(len(n)), n) * _PARTS + keys % _PARTS, minlength=len(n) * _PARTS)
             yield pa.RecordBatch.from_arrays(
@@ -125,14 +101,14 @@ def _possible(percent: int, n: str, at: str, m: str, at_other: str):
         f"100 * least({n}, {m}) >= {percent} * greatest({n}, {m})")
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int, classes) -> DataFrame:
+def _verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int, levels) -> DataFrame:
     """The pairs (a, b), given as a stored table, whose sets are similar enough.
 
     Two sets share at most the sum of the smaller sizes of each part. That rules
     out most pairs before whole sets are sent to them.
     """
     ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    sets = stored(_sets(docs, words, classes, ids))
+    sets = stored(_sets(docs, words, levels, ids))
 
     def joined(pairs: DataFrame, column: str) -> DataFrame:
         return (pairs.join(sets.select(F.col("id").alias("a"), F.col(column).alias("x"), "n"), "a")
@@ -162,8 +138,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     a null doc_id keeps a null component. An empty table gives an empty result.
     """
     context = docs.sparkSession.sparkContext
-    classes = context.broadcast(ngram_frequencies(docs, words))
-    profiles = stored(_profiles(docs, words, percent, classes))
+    levels = context.broadcast(corpus_levels(docs, words))
+    profiles = stored(_profiles(docs, words, percent, levels))
     sizes = stored(profiles.select("doc_id", "n", "digest_a", "digest_b"))
 
     usable = profiles.filter("n > 0 and doc_id is not null")
@@ -176,19 +152,20 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
                .select(F.col("doc_id").alias("group"), "n", F.posexplode("prefix").alias("at", "gram")))
     # How early a group's prefix meets the n-gram, as one number that the aggregate can carry.
     opening = F.floor(F.col("at").cast("long") * 2**20 / F.col("n"))
-    repeated = entries.groupBy("gram").agg(F.count("*").alias("size"), F.min(opening).alias("opening")).filter("size > 1")
-    shared = stored(entries.join(repeated.drop("size"), "gram"))
+    # Counting and joining read the same shuffle.
+    entries = entries.select("gram", "group", "n", "at").repartition("gram")
+    repeated = entries.groupBy("gram").agg(F.count("*").alias("size"), F.min(F.struct(opening.alias("opening"), "group", "n", "at")).alias("c"))
+    shared = stored(entries.join(repeated.filter("size > 1"), "gram").select(
+        "gram", "group", "n", "at", F.col("c.group").alias("centre"), F.col("c.n").alias("centre_n"), F.col("c.at").alias("centre_at")))
     released(profiles)
-    centres = shared.filter(F.col("opening") == opening).groupBy("gram").agg(
-        F.min("group").alias("centre"), F.min_by("n", "group").alias("centre_n"), F.min_by("at", "group").alias("centre_at"))
 
     members = distinct.join(groups.filter("members > 1"), ["prefix_key", "n"]).select("group", "id", "n")
     members = stored(members)
 
-    stars = (shared.join(centres, "gram").filter("group <> centre").filter(_possible(percent, "n", "at", "centre_n", "centre_at"))
+    stars = (shared.filter("group <> centre").filter(_possible(percent, "n", "at", "centre_n", "centre_at"))
              .select(F.col("group").alias("a"), F.col("centre").alias("b"))
              .union(members.filter("id <> group").select("id", "group")).distinct())
-    families = stored(components(_verified(stored(stars), docs, words, percent, classes)))
+    families = stored(components(_verified(stored(stars), docs, words, percent, levels)))
 
     units = (shared.select("group").distinct().select("group", F.col("group").alias("id"))
              .union(members.select("group", "id")).distinct()
@@ -212,7 +189,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
                   ["group2", "family2"]).select("a", "b").distinct())
     rest = stored(rest)
     released(shared, units, members, groups)
-    links = _verified(rest, docs, words, percent, classes).union(families.select("node", "component"))
+    links = _verified(rest, docs, words, percent, levels).union(families.select("node", "component"))
     found = components(links)
 
     named = distinct.join(found, F.col("id") == F.col("node"), "left").select(

@@ -8,6 +8,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from capcast.llm.words import WORD_CELLS, find_words, ngrams, text_slices, word_cells
+
 _CHUNKS = 32
 _LANE_TASKS = 64
 
@@ -49,6 +51,23 @@ def summed_over_tasks(docs: DataFrame, fill: Callable[[Iterator[pa.RecordBatch]]
     return result.ravel()
 
 
+def corpus_levels(docs: DataFrame, n: int) -> np.ndarray:
+    """How frequent the words of each cell are in ``docs``, and the n-word shingles, as whole powers of two.
+
+    A word's level counts from 1 occurrence, a shingle's from the mean of all cells.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        total = np.zeros(2 * WORD_CELLS, np.int64)
+        for part in text_slices(batches):
+            found = find_words(part.column("text"))
+            for half, hashes in enumerate((found.hashes, ngrams(found.hashes, found.first, n)[0])):
+                total[half * WORD_CELLS:(half + 1) * WORD_CELLS] += np.bincount(word_cells(hashes), minlength=WORD_CELLS)
+        return total
+
+    words, grams = np.split(summed_over_tasks(docs.select("text"), count, 2 * WORD_CELLS), 2)
+    return np.floor(np.log2(np.maximum(np.stack([words, grams / max(grams.mean(), 1)]), 1))).astype(np.uint8)
+
+
 def marked_cells(keys: DataFrame, cells: Callable[[pa.RecordBatch], np.ndarray], bits: int) -> np.ndarray:
     """Which of 2 ** ``bits`` cells the rows of ``keys`` fall into.
 

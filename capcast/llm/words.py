@@ -153,12 +153,31 @@ def sort_within(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return out
 
 
-def shingles(words: np.ndarray, first: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+WORD_CELLS = 1 << 21
+
+
+def word_cells(words: np.ndarray) -> np.ndarray:
+    return (words >> np.uint64(43)).astype(np.int64)
+
+
+def _by_rarity(hashes: np.ndarray, word_level: np.ndarray, levels: np.ndarray) -> np.ndarray:
+    return (levels[1][word_cells(hashes)].astype(np.uint64) << np.uint64(57)
+            | np.minimum(word_level, 127).astype(np.uint64) << np.uint64(50) | hashes >> np.uint64(14))
+
+
+def shingles(words: np.ndarray, first: np.ndarray, n: int, levels: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Distinct n-word shingles per text as (hash, text index), sorted by text and hash.
 
-    A text with fewer words, but not none, has its whole word sequence as one shingle.
+    A text with fewer words, but not none, has its whole word sequence as one
+    shingle. ``levels`` tells how frequent the words of each cell are, and the
+    shingles. With it, hashes begin with the shingle's level, then the sum of its
+    words' levels, so rare shingles come first. The words tell shingles apart
+    that are too many for a table of fixed size.
     """
-    hashes, _ = ngrams(words, first, n)
+    hashes, place = ngrams(words, first, n)
+    if levels is not None:
+        before = np.concatenate([[0], np.cumsum(levels[0][word_cells(words)], dtype=np.int64)])
+        hashes = _by_rarity(hashes, before[place + n] - before[place], levels)
     counts = np.diff(first)
     owner = np.repeat(np.arange(len(counts)), np.maximum(counts - n + 1, 0))
     short = np.flatnonzero((counts > 0) & (counts < n))
@@ -168,7 +187,10 @@ def shingles(words: np.ndarray, first: np.ndarray, n: int) -> tuple[np.ndarray,
             there = counts[short] > i
             whole[there] += words[first[short[there]] + i] * _WEIGHTS[i]
         at = np.searchsorted(owner, short)
-        hashes = np.insert(hashes, at, mix(whole + counts[short].astype(np.uint64)))
+        whole = mix(whole + counts[short].astype(np.uint64))
+        if levels is not None:
+            whole = _by_rarity(whole, before[first[short + 1]] - before[first[short]], levels)
+        hashes = np.insert(hashes, at, whole)
         owner = np.insert(owner, at, short)
     hashes = sort_within(hashes, np.searchsorted(owner, np.arange(len(counts) + 1)))
     new = np.ones(len(hashes), bool)
