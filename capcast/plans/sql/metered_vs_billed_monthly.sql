@@ -1,10 +1,12 @@
 -- metered usage and billed units per cluster and month, with the days that only one source has
 WITH metered AS (
-  SELECT cluster_id, CAST(timezone('UTC', reading_start) AS DATE) AS day,
+  SELECT cluster_id, day,
          sum(quantity) FILTER (WHERE unit = 'core_hours') AS core_hours, sum(quantity) FILTER (WHERE unit = 'gb_hours') AS gb_hours
-  FROM (SELECT *, row_number() OVER (PARTITION BY reading_id ORDER BY ingested_at DESC) AS rn FROM meter_readings)
+  FROM (SELECT *, CAST(timezone('UTC', reading_start) AS DATE) AS day,
+               row_number() OVER (PARTITION BY reading_id ORDER BY ingested_at DESC) AS rn FROM meter_readings)
   WHERE rn = 1 AND cluster_id IS NOT NULL AND quantity IS NOT NULL AND NOT isnan(quantity)
-  GROUP BY ALL HAVING day BETWEEN DATE '2022-01-01' AND DATE '2024-12-31'
+    AND day BETWEEN DATE '2022-01-01' AND DATE '2024-12-31'
+  GROUP BY cluster_id, day
 ), billed AS (
   SELECT cluster_id, usage_date AS day, CASE WHEN isnan(usage_units) THEN 0 ELSE coalesce(usage_units, 0) END AS units
   FROM (SELECT *, row_number() OVER (PARTITION BY cluster_id, usage_date ORDER BY ingested_at DESC) AS rn FROM demand_daily)
