@@ -41,7 +41,7 @@ def sentence(draw, n):
 def texts():
     draw = random.Random(5)
     base = [sentence(draw, draw.randint(30, 90)) for _ in range(12)]
-    out = [None, "", "  \n ", "one", "two words", "x" * 50_000, sentence(draw, 6000), "\x00\x01", "a\n\na\n"]
+    out = [None, "", "  \n ", "one", "two words", "x" * 50_000, sentence(draw, 6000), "\x00\x01", "a\n\na\n", "Two  words\r\none\ntwo words more\nwords two\n\tthree more words here \nthree more words here"]
     for text in base:
         out += [text, text]
         for edits in (1, 3):
@@ -84,9 +84,8 @@ def test_repeated_lines(docs, texts):
     seen, expected = [], set()
     for i, text in enumerate(texts):
         for k, line in enumerate((text or "").split("\n")):
-            words = SPACED.findall(line.translate(LOWER))
-            if len(words) >= 5:
-                own = grams(line, 5)
+            own = grams(line, 5)
+            if own:
                 if any(100 * len(own & s) >= 80 * len(own | s) for s in seen):
                     expected.add((i, k))
                 seen.append(own)
