@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from capcast.models import grouped
+from capcast.models import grouped, trees
 from capcast.models.additive import additive_forecast
 from capcast.models.arima import auto_arima_forecast, seasonal_arima_forecast
 from capcast.models.smoothing import holt_filter, holt_forecast, holt_winters_forecast
@@ -75,6 +75,22 @@ def test_trees_learn_a_step_and_forest_stays_in_range():
     assert r2(boosted) > 0.9
 
 
+def test_forest_grows_only_the_branches_that_asked_rows_take(monkeypatch):
+    rng = np.random.default_rng(4)
+    X, y = rng.normal(size=(300, 4)), rng.normal(size=300)
+    forest, nodes, best_splits = fit_forest(X, y, n_trees=10), [], trees._best_splits
+    together = predict_forest(forest, X[:20])
+
+    def counted(*args):
+        nodes.append(len(args[5]))
+        return best_splits(*args)
+
+    monkeypatch.setattr(trees, "_best_splits", counted)
+    alone = [predict_forest(forest, X[i:i + 1])[0] for i in range(20)]
+    assert alone == together.tolist()
+    assert max(nodes) <= 10
+
+
 def _series_frame(spark, n_rows: dict, seed: int = 0):
     rng = np.random.default_rng(seed)
     rows = []
