@@ -1,9 +1,9 @@
 """Run per-series forecasters across all series with one grouped map.
 
 Spark partitions the rows by series (see `spread_series`), and each Python
-task receives whole series as pandas frames through Arrow. A series is
-bounded by the calendar span, so no group can outgrow a task. Every model of
-a comparison runs in the same pass, so a comparison costs a single shuffle.
+task receives whole series as pandas frames through Arrow, a few at a time
+where a model fits several faster together. A series is bounded by the
+calendar span, so no group can outgrow a task. Every model of a comparison runs in the same pass, so a comparison costs a single shuffle.
 A model that fails or lacks data gives null forecasts for its series only.
 Fits are deterministic (fixed seeds), so a task re-run after a lost executor
 gives the same rows.
@@ -24,6 +24,8 @@ from capcast.models import additive, arima, smoothing, trees
 from capcast.session import cores
 
 SLOT_LIMIT_PER_CORE = 16   # below this many series per core, place series one per task
+SERIES_TOGETHER = 6        # about how many series share a group when their models are fitted together
+FIT_ERRORS = (ValueError, FloatingPointError, np.linalg.LinAlgError, ZeroDivisionError, OverflowError)
 
 
 @dataclass(frozen=True)
@@ -31,11 +33,13 @@ class Model:
     """A forecaster, given as one of: `univariate(train_y, horizon)`,
     `regressor(X_train, y_train, X_test, **params)`, or
     `calendar(train_dates, train_y, future_dates, **params)` for models that
-    read the calendar position of each point."""
+    read the calendar position of each point. `together` is a regressor's form
+    for several series: it takes lists of X_train, y_train and X_test."""
     name: str
     univariate: Callable | None = None
     regressor: Callable | None = None
     calendar: Callable | None = None
+    together: Callable | None = None
     params: dict = field(default_factory=dict)
 
 
@@ -58,6 +62,10 @@ def _boosted(X, y, Xt, **kw):
     return trees.predict_boosted(trees.fit_boosted(X, y, **kw), Xt)
 
 
+def _boosted_together(Xs, ys, Xts, **kw):
+    return trees.predict_boosted_together([trees.fit_boosted(X, y, **kw) for X, y in zip(Xs, ys)], Xts)
+
+
 def _monthly_additive(train_months: pd.Series, y: np.ndarray, future_months: pd.Series, **kw):
     idx = lambda s: (s.dt.year * 12 + s.dt.month).to_numpy()
     return additive.additive_forecast(idx(train_months), train_months.dt.month.to_numpy(), y,
@@ -92,8 +100,8 @@ def random_forest(n_trees: int = 300, depth: int = 10, seed: int = 42, max_bins:
 
 def boosted_trees(rounds: int = 300, depth: int = 6, eta: float = 0.05, subsample: float = 0.9,
                   colsample: float = 0.9, seed: int = 42, max_bins: int = 64) -> Model:
-    return Model("XGBoost", regressor=_boosted, params=dict(rounds=rounds, depth=depth, eta=eta,
-                                                            subsample=subsample, colsample=colsample, seed=seed, max_bins=max_bins))
+    return Model("XGBoost", regressor=_boosted, together=_boosted_together,
+                 params=dict(rounds=rounds, depth=depth, eta=eta, subsample=subsample, colsample=colsample, seed=seed, max_bins=max_bins))
 
 
 def additive_trend_season(min_months: int = 12) -> Model:
@@ -104,7 +112,7 @@ def additive_trend_season(min_months: int = 12) -> Model:
 def _safe(fn, *args, **kw):
     try:
         out = fn(*args, **kw)
-    except (ValueError, FloatingPointError, np.linalg.LinAlgError, ZeroDivisionError, OverflowError):
+    except FIT_ERRORS:
         return None
     if out is None:
         return None
@@ -112,11 +120,21 @@ def _safe(fn, *args, **kw):
     return out if np.all(np.isfinite(out)) else None
 
 
+def _regress(model: Model, Xs: list, ys: list, Xts: list) -> list:
+    """The regressor's forecast of each series, None where it fails; one series' failure leaves the others as they are."""
+    if model.together is not None and len(Xs) > 1:
+        try:
+            return [_safe(lambda: out) for out in model.together(Xs, ys, Xts, **model.params)]
+        except FIT_ERRORS:
+            pass
+    return [_safe(model.regressor, X, y, Xt, **model.params) for X, y, Xt in zip(Xs, ys, Xts)]
+
+
 def _key_fields(df: DataFrame, keys: Sequence[str]) -> list[StructField]:
     return [df.schema[k] for k in keys]
 
 
-def spread_series(frame: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
+def spread_series(frame: DataFrame, keys: Sequence[str], together: int = 1) -> tuple[DataFrame, list[str]]:
     """Spread whole series over the cores before the grouped map; returns the
     frame and the columns to group by.
 
@@ -131,6 +149,10 @@ def spread_series(frame: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, lis
     by that partitioning, so no further exchange is planned. The count reads
     only the key columns of `frame`'s plan (Catalyst prunes the rest), at the
     cost of evaluating that plan once more.
+
+    With `together` above 1, many series are put into groups of about that many.
+    Series without a key value keep to groups of their own, as a null would turn
+    the other keys of its group into floating-point numbers.
     """
     spark = frame.sparkSession
     slots_total = cores(spark)
@@ -138,7 +160,12 @@ def spread_series(frame: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, lis
     ids = frame.select(*keys).distinct()
     n_series = ids.count()
     if n_series == 0 or n_series > SLOT_LIMIT_PER_CORE * slots_total:
-        return frame.repartition(hashed, *keys), list(keys)
+        if together == 1:
+            return frame.repartition(hashed, *keys), list(keys)
+        groups = max(1, n_series // together)
+        missing = sum((F.isnull(k).cast("long") * 2 ** i for i, k in enumerate(keys)), F.lit(0))
+        placed = frame.withColumn("_slot", F.pmod(F.xxhash64(*keys), F.lit(groups)) + missing * groups)
+        return placed.repartition(hashed, "_slot"), ["_slot"]
     slots = ids.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)],
                        (F.row_number().over(Window.orderBy(*keys)) - 1).alias("_slot"))
     match = [frame[k].eqNullSafe(slots[f"_k{i}"]) for i, k in enumerate(keys)]
@@ -162,33 +189,36 @@ def backtest(frame: DataFrame, keys: Sequence[str], models: Sequence[Model], hor
     feats = list(features)
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(date_col, kind="stable").reset_index(drop=True)
-        n = len(pdf)
-        h = min(horizon, n)
-        y = pdf["y"].to_numpy(dtype=float)
-        train, test = pdf.iloc[: n - h], pdf.iloc[n - h:]
+        splits = []
+        for _, one in pdf.groupby(list(keys), dropna=False):
+            one = one.sort_values(date_col, kind="stable").reset_index(drop=True)
+            known = len(one) - min(horizon, len(one))
+            splits.append((one.iloc[:known], one.iloc[known:]))
+        learnt = [i for i, (train, _) in enumerate(splits) if len(train) > 0]
         parts = []
         for m in models:
-            yhat = None
-            if len(train) > 0:
-                if m.univariate is not None:
-                    yhat = _safe(m.univariate, y[: n - h], h)
-                elif m.regressor is not None:
-                    yhat = _safe(m.regressor, train[feats].to_numpy(dtype=float), y[: n - h],
-                                 test[feats].to_numpy(dtype=float), **m.params)
-                elif m.calendar is not None:
-                    yhat = _safe(m.calendar, pd.to_datetime(train[date_col]), y[: n - h],
+            made = {}
+            if m.regressor is not None:
+                made = dict(zip(learnt, _regress(m, [splits[i][0][feats].to_numpy(dtype=float) for i in learnt],
+                                                 [splits[i][0]["y"].to_numpy(dtype=float) for i in learnt],
+                                                 [splits[i][1][feats].to_numpy(dtype=float) for i in learnt])))
+            for i, (train, test) in enumerate(splits):
+                yhat = made.get(i)
+                if len(train) > 0 and m.univariate is not None:
+                    yhat = _safe(m.univariate, train["y"].to_numpy(dtype=float), len(test))
+                elif len(train) > 0 and m.calendar is not None:
+                    yhat = _safe(m.calendar, pd.to_datetime(train[date_col]), train["y"].to_numpy(dtype=float),
                                  pd.to_datetime(test[date_col]), **m.params)
-            out = test[[*keys, date_col, "y"]].copy()
-            out.insert(len(keys), "model", m.name)
-            out["yhat"] = yhat if yhat is not None and len(yhat) == h else np.nan
-            parts.append(out)
+                out = test[[*keys, date_col, "y"]].copy()
+                out.insert(len(keys), "model", m.name)
+                out["yhat"] = yhat if yhat is not None and len(yhat) == len(test) else np.nan
+                parts.append(out)
         res = pd.concat(parts, ignore_index=True)
         res["yhat"] = res["yhat"].astype(float)
         res.loc[res["yhat"].isna(), "yhat"] = None
         return res[[*keys, "model", date_col, "y", "yhat"]]
 
-    spread, group = spread_series(frame.select(*cols), keys)
+    spread, group = spread_series(frame.select(*cols), keys, SERIES_TOGETHER if any(m.together for m in models) else 1)
     return spread.groupBy(*group).applyInPandas(run, schema)
 
 

@@ -19,6 +19,7 @@ rows go. The same grower serves both ensembles:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -202,20 +203,44 @@ def fit_boosted(X: np.ndarray, y: np.ndarray, rounds: int = 300, depth: int = 6,
 
 
 def predict_boosted(model: Boosted, X: np.ndarray) -> np.ndarray:
-    rng = np.random.default_rng(model.seed)
-    binner = Binner.fit(model.X, model.max_bins)
-    bins = binner.transform(np.concatenate([model.X, X]))
-    F, n = len(bins), len(model.X)
-    base = float(np.mean(model.y))
-    pred = np.full(n, base)
-    k = max(1, int(round(model.colsample * F)))
-    everyone, one_tree = np.arange(n + len(X)), np.zeros(n + len(X), dtype=np.int64)
-    steps = np.empty((model.rounds, len(X)))
-    for i in range(model.rounds):
-        rows = np.flatnonzero(rng.random(n) < model.subsample) if model.subsample < 1.0 else everyone[:n]
-        features = np.sort(rng.choice(F, size=k, replace=False))
-        step = model.eta * tree_values(bins[features], binner.n_bins, rows, one_tree[:len(rows)], (model.y - pred)[rows], None,
-                                       everyone, one_tree, 1, model.depth, model.lam, model.min_child_weight)
-        pred += step[:n]
-        steps[i] = step[n:]
-    return base + np.sum(steps, axis=0)
+    return predict_boosted_together([model], [X])[0]
+
+
+def predict_boosted_together(models: Sequence[Boosted], Xs: Sequence[np.ndarray]) -> list[np.ndarray]:
+    """Each model's predictions of its own rows.
+
+    Rounds follow one another, and a single series keeps NumPy busy for a few
+    microseconds a call. So models of the same settings take each round together,
+    one tree each; what one predicts doesn't depend on the others.
+    """
+    first = models[0]
+    binners = [Binner.fit(m.X, m.max_bins) for m in models]
+    if any(b.n_bins == 1 and len(m.X) > 1 for b, m in zip(binners, models)):
+        raise ValueError("boosting needs a feature with two values or more")
+    bins = np.concatenate([b.transform(np.concatenate([m.X, X])) for b, m, X in zip(binners, models, Xs)], axis=1)
+    F = len(bins)
+    k = max(1, int(round(first.colsample * F)))
+    sizes = [len(m.X) + len(X) for m, X in zip(models, Xs)]
+    owner, ends = np.repeat(np.arange(len(models)), sizes), np.cumsum(sizes)
+    learns = np.zeros((first.rounds, len(owner)), dtype=bool)
+    features = np.empty((first.rounds, k, len(models)), dtype=np.int64)
+    y, pred = np.zeros(len(owner)), np.empty(len(owner))
+    for j, (m, start) in enumerate(zip(models, ends - sizes)):
+        rng, n = np.random.default_rng(m.seed), len(m.X)
+        y[start:start + n] = m.y
+        pred[start:ends[j]] = np.mean(m.y)
+        for i in range(m.rounds):
+            learns[i, start:start + n] = rng.random(n) < m.subsample if m.subsample < 1.0 else True
+            features[i, :, j] = np.sort(rng.choice(F, size=k, replace=False))
+    everyone = np.arange(len(owner))
+    asked = np.concatenate([np.arange(end - len(X), end) for end, X in zip(ends, Xs)])
+    steps = np.empty((first.rounds, len(asked)))
+    n_bins = max(b.n_bins for b in binners)
+    for i in range(first.rounds):
+        rows = np.flatnonzero(learns[i])
+        step = first.eta * tree_values(bins[features[i][:, owner], everyone], n_bins, rows, owner[rows], (y - pred)[rows], None, everyone,
+                                       owner, len(models), first.depth, first.lam, first.min_child_weight)
+        pred += step
+        steps[i] = step[asked]
+    found = np.split(np.sum(steps, axis=0), np.cumsum([len(X) for X in Xs])[:-1])
+    return [float(np.mean(m.y)) + total for m, total in zip(models, found)]

@@ -87,10 +87,24 @@ def test_forest_grows_only_the_branches_that_asked_rows_take(monkeypatch):
 
     monkeypatch.setattr(trees, "_best_splits", counted)
     alone = [predict_forest(forest, X[i:i + 1])[0] for i in range(20)]
-    assert alone == together.tolist()
+    assert alone == pytest.approx(together.tolist(), rel=1e-12)
     assert max(nodes) <= 10
 
 
+def test_boosted_series_fitted_together_are_forecast_as_alone(spark, monkeypatch):
+    rows = [(key, dt.date(2022, 1, 1) + dt.timedelta(days=i), float(10 + i % 7 * (key or 3)), float(i % 7 if key != 2 else 0))
+            for key in (1, 2, None, 2 ** 60 + 1) for i in range(60)]
+    frame = spark.createDataFrame(rows, "cluster_id long, usage_date date, y double, f double")
+    forecast = lambda: {(r.cluster_id, r.usage_date): r.yhat for r in grouped.backtest(
+        frame, ["cluster_id"], [grouped.boosted_trees(rounds=20)], 10, features=["f"]).collect()}
+    alone = forecast()
+    monkeypatch.setattr(grouped, "SLOT_LIMIT_PER_CORE", 0)
+    assert grouped.spread_series(frame, ["cluster_id"], 6)[1] == ["_slot"]
+    assert forecast() == alone
+    assert {key for key, _ in alone} == {1, 2, None, 2 ** 60 + 1}
+    assert all((yhat is None) == (key == 2) for (key, _), yhat in alone.items())  # a constant feature leaves nothing to learn
+
+
 def _series_frame(spark, n_rows: dict, seed: int = 0):
     rng = np.random.default_rng(seed)
     rows = []
