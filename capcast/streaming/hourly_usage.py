@@ -14,12 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from capcast.functions.columns import canonical_text, utc_date, utc_hour
-from capcast.operators.readings import latest_readings, quantity_sum
+from capcast.operators.readings import quantity_sum
 from capcast.session import job_folder
 from capcast.sources.tables import read_table
 from capcast.streaming.common import committed, run_available, table_stream, write_batch
 
 LATENESS_HOURS = 48
+#: What the totals need of a reading; nothing else of it is sorted, shuffled and stored.
+KEPT_COLUMNS = ["reading_id", "ingested_at", "window_day", "window_start", "region", "service", "unit", "quantity"]
 TOTAL_COLUMNS = ["window_start", "region", "service", "unit", "total_quantity", "readings"]
 
 
@@ -33,7 +35,9 @@ def _tag_windows(batch: DataFrame, lateness_hours: int) -> DataFrame:
 def hourly_totals(on_time: DataFrame) -> DataFrame:
     """Totals per hour window, canonical region and service, and unit, counting
     only each reading's latest on-time version."""
-    latest = latest_readings(on_time.drop("batch"))
+    counted = F.struct("window_day", "window_start", "region", "service", "unit", "quantity")
+    # one aggregate for the whole reading: each would carry its own copy of the arrival time
+    latest = on_time.groupBy("reading_id").agg(F.max_by(counted, "ingested_at").alias("latest")).select("latest.*")
     return (latest.groupBy("window_day", "window_start", canonical_text("region").alias("region"),
                            canonical_text("service").alias("service"), "unit")
             .agg(quantity_sum(), F.count(F.lit(1)).alias("readings")))
@@ -44,7 +48,7 @@ def collect_on_time(spark: SparkSession, readings: DataFrame, root: str, checkpo
     """Run the stream: keep on-time versions, count late rows, refresh touched days' totals."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         tagged = _tag_windows(batch, lateness_hours)
-        write_batch(tagged.where("on_time").drop("on_time"), f"{root}/on_time", batch_id, ("window_day",))
+        write_batch(tagged.where("on_time").select(*KEPT_COLUMNS), f"{root}/on_time", batch_id, ("window_day",))
         late = (tagged.where(~F.col("on_time")).groupBy("window_start")
                 .agg(F.count(F.lit(1)).alias("late_rows")))
         write_batch(late, f"{root}/late", batch_id)

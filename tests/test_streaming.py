@@ -102,6 +102,9 @@ def test_late_tolerant_totals_restart(spark, scratch_dir):
               cols)
     assert b == c
     assert a == b
+    # wide columns such as tags would only be sorted, shuffled and stored for nothing
+    assert set(committed(spark, f"{one_batch}/on_time").columns) == {
+        "batch", "reading_id", "ingested_at", "window_day", "window_start", "region", "service", "unit", "quantity"}
     late = committed(spark, f"{out}/late")
     assert late.agg(F.sum("late_rows")).first()[0] == readings.where(
         F.unix_seconds("ingested_at") > F.floor(F.unix_seconds("reading_start") / 3600) * 3600 + 49 * 3600).count()
