@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from capcast.models import pooled
 from capcast.models.pooled import forecast_unseen_series
 from capcast.models.trees import fit_forest, predict_forest
 from capcast.operators.gold import build_gold
@@ -50,6 +51,17 @@ def test_new_clusters_are_forecast_by_others(spark):
     assert all(v[0] is None and v[1] is not None for v in alone.values())
 
 
+def test_nodes_split_in_several_passes_give_the_same_forest(spark, monkeypatch):
+    schema = "cluster_id long, usage_date date, y double, peak double, lag double"
+    frame = spark.createDataFrame([r for c in range(4) for r in series(c, 120, 10.0 ** c)], schema).withColumn("noise", F.rand(3)).localCheckpoint()
+
+    def forecast(megabytes):
+        monkeypatch.setattr(pooled, "NODES_MB", megabytes)
+        return sorted(forecast_unseen_series(frame, "cluster_id", ["peak", "lag", "noise"], ["lag"], trees=3, leaf_rows=2).collect())
+
+    assert forecast(0) == forecast(64)
+
+
 def test_published_forecasts_stay(spark, feeds, scratch_dir):
     demand, feature, indicators = feeds
     days = [dt.date(2024, 3, 1)]
