@@ -9,7 +9,8 @@ skipped.
 
 `seasonal_arima_forecast` fits (1,1,1)(1,1,1)_s by conditional sum of
 squares. The inverse moving-average filter is applied as a convolution with
-its impulse response, which is exact for zero initial innovations.
+its impulse response, which is exact for zero initial innovations. Fourier
+transforms make that convolution cheap for long series.
 """
 
 from __future__ import annotations
@@ -172,12 +173,12 @@ def _sarima_residuals(w: np.ndarray, s: int, phi, sphi, theta, stheta) -> np.nda
     a[s:] -= sphi * w[:-s]
     a[s + 1:] += phi * sphi * w[:-s - 1]
     a[:s + 1] = 0.0
-    k = np.arange(n)
-    psi1 = (-theta) ** k
-    psi2 = np.zeros(n)
-    psi2[::s] = (-stheta) ** np.arange(len(psi2[::s]))
-    psi = np.convolve(psi1, psi2)[:n]
-    return np.convolve(a, psi)[:n]
+    factors = np.zeros((3, n))
+    factors[0] = a
+    factors[1] = (-theta) ** np.arange(n)
+    factors[2, ::s] = (-stheta) ** np.arange(-(-n // s))
+    size = 64 * -(-3 * n // 64)      # room for the whole product, so that its end doesn't wrap around
+    return np.fft.irfft(np.prod(np.fft.rfft(factors, size), axis=0), size)[:n]
 
 
 def seasonal_arima_forecast(y, horizon: int, period: int = 7) -> np.ndarray | None:

@@ -72,21 +72,27 @@ def _hw_init(y: np.ndarray, m: int):
 
 
 def _hw_run(y: np.ndarray, m: int, alpha, beta, gamma):
+    """The recursion as corrections by each step's error; the state holds one column per set of weights."""
     level0, slope0, season0 = _hw_init(y, m)
     k = alpha.shape[0]
     level = np.full(k, level0)
     trend = np.full(k, slope0)
-    season = np.tile(season0, (k, 1))
+    season = np.tile(season0[:, None], (1, k))
     sse = np.zeros(k)
-    for t, v in enumerate(y):
-        i = t % m
-        s = season[:, i]
-        err = v - (level + trend + s)
-        sse += err * err
-        new_level = alpha * (v - s) + (1 - alpha) * (level + trend)
-        trend = beta * (new_level - level) + (1 - beta) * trend
-        season[:, i] = gamma * (v - new_level) + (1 - gamma) * s
-        level = new_level
+    weights = np.array([alpha, alpha * beta, (1 - alpha) * gamma])
+    err, steps = np.empty(k), np.empty((3, k))
+    to_level, to_trend, to_season = steps
+    for t, v in enumerate(y.tolist()):
+        s = season[t % m]
+        level += trend
+        np.subtract(v, level, out=err)
+        err -= s
+        np.multiply(weights, err, out=steps)
+        level += to_level
+        trend += to_trend
+        s += to_season
+        err *= err
+        sse += err
     return sse, level, trend, season
 
 
@@ -102,4 +108,4 @@ def holt_winters_forecast(y, horizon: int, period: int = 7) -> np.ndarray | None
     _, level, trend, season = _hw_run(y, m, *[np.array([b]) for b in best])
     n = len(y)
     steps = np.arange(1, horizon + 1)
-    return level[0] + steps * trend[0] + season[0, (n + steps - 1) % m]
+    return level[0] + steps * trend[0] + season[(n + steps - 1) % m, 0]

@@ -88,12 +88,14 @@ def _running_sums(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def _best_splits(bins: np.ndarray, row: np.ndarray, node: np.ndarray, grad: np.ndarray, weight: np.ndarray | None,
+def _best_splits(cells: np.ndarray, row: np.ndarray, node: np.ndarray, grad: np.ndarray, weight: np.ndarray | None,
                  G: np.ndarray, H: np.ndarray, n_bins: int, lam: float, min_weight: float):
-    """Feature and bin that split each node best, and whether that gains anything."""
-    F, m = len(bins), len(G)
-    cell = bins[:, row] * F
-    cell += np.arange(F)[:, None]
+    """Feature and bin that split each node best, and whether that gains anything.
+
+    `cells` numbers the pairs of bin and feature, bin by bin.
+    """
+    F, m = len(cells), len(G)
+    cell = np.take(cells, row, axis=1)
     cell *= m
     cell += node
     cell = cell.ravel()
@@ -107,7 +109,7 @@ def _best_splits(bins: np.ndarray, row: np.ndarray, node: np.ndarray, grad: np.n
     light = np.minimum(HL, HR) < min_weight
     with np.errstate(divide="ignore", invalid="ignore"):
         gain = GL * GL / (HL + lam) + GR * GR / (HR + lam)
-    gain[light] = -np.inf
+    np.copyto(gain, -np.inf, where=light)
     per_feature = gain.max(axis=0)
     feature, nodes = np.argmax(per_feature, axis=0), np.arange(m)
     best = per_feature[feature, nodes]
@@ -125,6 +127,7 @@ def tree_values(bins: np.ndarray, n_bins: int, row: np.ndarray, tree: np.ndarray
     Nodes that no asked row reaches are left out.
     """
     values = np.empty(len(asked))
+    cells = bins * len(bins) + np.arange(len(bins))[:, None]
     place = np.arange(len(asked))
     node, at, m = tree, asked_tree, trees
     for level in range(depth + 1):
@@ -138,7 +141,7 @@ def tree_values(bins: np.ndarray, n_bins: int, row: np.ndarray, tree: np.ndarray
         wanted = (H >= 2 * min_weight) & (count >= 2)
         for children in (False, True):
             if children:
-                feature, cut, wanted = _best_splits(bins, row, node, grad, weight, G, H, n_bins, lam, min_weight)
+                feature, cut, wanted = _best_splits(cells, row, node, grad, weight, G, H, n_bins, lam, min_weight)
                 keep = wanted[at]
                 asked, at, place = asked[keep], at[keep], place[keep]
                 at = 2 * at + (bins[feature[at], asked] > cut[at])

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from capcast.models import grouped, trees
 from capcast.models.additive import additive_forecast
-from capcast.models.arima import auto_arima_forecast, seasonal_arima_forecast
-from capcast.models.smoothing import holt_filter, holt_forecast, holt_winters_forecast
+from capcast.models.arima import _sarima_residuals, auto_arima_forecast, seasonal_arima_forecast
+from capcast.models.smoothing import _hw_init, _hw_run, holt_filter, holt_forecast, holt_winters_forecast
 from capcast.models.trees import fit_boosted, fit_forest, predict_boosted, predict_forest
 
 
@@ -32,6 +32,33 @@ def test_holt_winters_continues_line_and_weekly_pattern():
     assert holt_winters_forecast(y[:13], 5) is None
 
 
+def test_holt_winters_follows_the_plain_recursion():
+    y = np.random.default_rng(1).normal(50, 5, 60)
+    weights = np.array([[0.3, 0.9], [0.1, 0.0], [0.2, 1.0]])
+    errors, levels, trends, seasons = _hw_run(y, 7, *weights)
+    for j, (alpha, beta, gamma) in enumerate(weights.T):
+        level, trend, season = _hw_init(y, 7)
+        total = 0.0
+        for t, v in enumerate(y):
+            old, s = level, season[t % 7]
+            total += (v - old - trend - s) ** 2
+            level = alpha * (v - s) + (1 - alpha) * (old + trend)
+            trend = beta * (level - old) + (1 - beta) * trend
+            season[t % 7] = gamma * (v - level) + (1 - gamma) * s
+        assert (errors[j], levels[j], trends[j]) == pytest.approx((total, level, trend))
+        assert seasons[:, j] == pytest.approx(season)
+
+
+@pytest.mark.parametrize("theta, stheta", [(-0.4, -0.6), (0.999, -0.999), (0.0, 0.0)])
+def test_seasonal_residuals_follow_the_plain_recursion(theta, stheta):
+    w, s, phi, sphi = np.random.default_rng(2).normal(0, 3, 90), 7, 0.5, -0.3
+    e = np.zeros(len(w))
+    for t in range(s + 1, len(w)):
+        e[t] = (w[t] - phi * w[t - 1] - sphi * w[t - s] + phi * sphi * w[t - s - 1]
+                - theta * e[t - 1] - stheta * e[t - s] - theta * stheta * e[t - s - 1])
+    assert _sarima_residuals(w, s, phi, sphi, theta, stheta) == pytest.approx(e, abs=1e-9)
+
+
 def test_seasonal_arima_continues_pattern():
     t = np.arange(240)
     y = 100 + t + 10 * (t % 7)
