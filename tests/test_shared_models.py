@@ -11,7 +11,7 @@ from capcast.models import pooled
 from capcast.models.pooled import forecast_unseen_series
 from capcast.models.trees import fit_forest, predict_forest
 from capcast.operators.gold import build_gold
-from capcast.plans.monitoring import publish_forecasts, score_published, stored_forecasts
+from capcast.plans.monitoring import publish_forecasts, rows_known, score_published, stored_forecasts
 from capcast.plans.runs import run_gold
 from capcast.sources.published import publish, published
 from tests.conftest import data_root
@@ -115,3 +115,9 @@ def test_enough_bins_split_between_all_values():
     exact = predict_forest(fit_forest(x, y, n_trees=20, max_bins=200), x)
     coarse = predict_forest(fit_forest(x, y, n_trees=20, max_bins=8), x)
     assert np.abs(exact - y).mean() < np.abs(coarse - y).mean() and np.abs(exact - y)[[95, 108]].max() == 0
+
+
+def test_rows_of_all_publications_are_prepared_by_many_tasks(spark, feeds):
+    days = [dt.date(2024, 3, 1), dt.date(2024, 6, 1)]
+    parts = rows_known(*feeds, days).groupBy(F.spark_partition_id().alias("part")).count().collect()
+    assert len(parts) > 4 and max(r["count"] for r in parts) < sum(r["count"] for r in parts) / 2
