@@ -11,6 +11,8 @@ from capcast.models import pooled
 from capcast.models.pooled import forecast_unseen_series
 from capcast.models.trees import fit_forest, predict_forest
 from capcast.operators.gold import build_gold
+from capcast.plans import forecasts
+from capcast.plans.dashboard import refresh_dashboard
 from capcast.plans.monitoring import publish_forecasts, rows_known, score_published, stored_forecasts
 from capcast.plans.runs import run_gold
 from capcast.sources.published import publish, published
@@ -121,3 +123,28 @@ def test_rows_of_all_publications_are_prepared_by_many_tasks(spark, feeds):
     days = [dt.date(2024, 3, 1), dt.date(2024, 6, 1)]
     parts = rows_known(*feeds, days).groupBy(F.spark_partition_id().alias("part")).count().collect()
     assert len(parts) > 4 and max(r["count"] for r in parts) < sum(r["count"] for r in parts) / 2
+
+
+def test_dashboard_fits_the_compute_forecast_once(spark, scratch_dir, monkeypatch):
+    days = [dt.date(2024, 1, 1) + dt.timedelta(days=i) for i in range(45)]
+    at, clusters = dt.datetime(2024, 3, 1), [(1, "Compute"), (2, "Compute"), (3, "Storage")]
+    tables = {
+        "demand_daily": ([("west", service, c, day, 10.0 * c + day.day, 5.0, 3.0 * c, at, "a") for c, service in clusters for day in days],
+                         "region string, service string, cluster_id long, usage_date date, demand_actual double, usage_units double, "
+                         "storage_tb double, ingested_at timestamp, source_file string"),
+        "feature_daily": ([("west", service, c, day, 10.0 * c, 9.0 * c, 0.1, 1.0) for c, service in clusters for day in days],
+                          "region string, service string, cluster_id long, usage_date date, usage_lag_1 double, usage_lag_7 double, "
+                          "week_over_week_growth double, seasonality_factor double"),
+    }
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{scratch_dir}/{name}.parquet")
+    for name in ("market_indicators", "cluster_capacity"):
+        spark.read.parquet(os.path.join(data_root(), "sf0.001", f"{name}.parquet")).write.parquet(f"{scratch_dir}/{name}.parquet")
+    plan, union = (sorted(map(str, report(spark, scratch_dir).collect())) for report in (forecasts.capacity_requirement, forecasts.published_forecast_union))
+
+    fits, fit = [], forecasts.forecast_compute
+    monkeypatch.setattr(forecasts, "forecast_compute", lambda gold: fits.append(gold) or fit(gold))
+    refresh_dashboard(spark, scratch_dir, f"{scratch_dir}/dashboard")
+    assert len(fits) == 1 and len(plan) > 0 and len(union) > 60
+    read = lambda name: sorted(map(str, published(spark, f"{scratch_dir}/dashboard", name).collect()))
+    assert read("capacity_plan") == plan and read("forecasts") == union
